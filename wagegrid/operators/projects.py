@@ -15,7 +15,7 @@ a grouped ``min`` and joining it back -- no global sort, no driver loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagegrid.functions.columns import month_start, normalise_uuid, trunc_div
@@ -215,3 +215,36 @@ def project_hours_by_month(logs: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("payable_hours"),
     )
+
+
+def bonus_log_rows(logs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Bonus entries as stored time-log rows with new ``log_id`` values.
+
+    Ids continue after the largest stored ``log_id``: each closing request
+    gets a block as large as its participant count, in ``request_id`` order,
+    and each participant a slot in the block by ``employee_id``.  Only the
+    per-request counts (one row per closed project) are ordered globally;
+    the entries themselves are numbered inside their request's partition.
+    """
+    base = logs.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("base"))
+    blocks = entries.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    starts = blocks.select(
+        "request_id",
+        (F.sum("n").over(Window.orderBy("request_id")) - F.col("n")).alias("start"),
+    )
+    slot = F.row_number().over(Window.partitionBy("request_id").orderBy("employee_id"))
+    return (
+        entries.withColumn("slot", slot)
+        .join(starts, "request_id")
+        .crossJoin(F.broadcast(base))
+        .select(
+            (F.col("base") + F.col("start") + F.col("slot")).alias("log_id"),
+            "employee_id",
+            "project_id",
+            "work_date",
+            "work_hours",
+            "required_review",
+            "is_paid",
+            F.col("work_date").cast("timestamp").alias("created_at"),
+        )
+    )

@@ -264,3 +264,26 @@ def long_days(logs: DataFrame, policy: Policy = CODED) -> DataFrame:
         )
         .filter(F.col("day_hours") > policy.long_entry_hours)
     )
+
+
+def new_log_rows(logs: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Admitted submissions as stored time-log rows.
+
+    New ``log_id`` values are ``max(stored log_id) + 1 + (request_id -
+    min(request_id))``: unique, above every stored id and stable on a rerun,
+    computed from two one-row aggregates instead of a global row numbering.
+    ``created_at`` is the submission time.
+    """
+    top = logs.agg(F.max("log_id").alias("max_log"))
+    low = flagged.agg(F.min("request_id").alias("min_req"))
+    bounds = F.broadcast(top.crossJoin(low))
+    return flagged.crossJoin(bounds).select(
+        (F.coalesce("max_log", F.lit(0)) + 1 + F.col("request_id") - F.col("min_req")).alias("log_id"),
+        "employee_id",
+        "project_id",
+        "work_date",
+        "work_hours",
+        "required_review",
+        F.lit(False).alias("is_paid"),
+        F.col("submitted_at").alias("created_at"),
+    )
