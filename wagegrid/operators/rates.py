@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from wagegrid.functions.columns import floor_div, normalise_uuid, trunc_div
 from wagegrid.policy import CODED, Policy
+from wagegrid.session import ship_package
 
 # Payload rejection reasons, in check order.
 PAYLOAD_REASONS = ("MISSING_VALUE", "MALFORMED_PAYLOAD", "EMPTY_PAYLOAD")
@@ -190,6 +191,7 @@ def fold_rate_changes(
     without a start rate are skipped.  Returns ``STEP_SCHEMA`` rows; each
     step's ``new_rate`` is the next step's ``old_rate``.
     """
+    ship_package(changes.sparkSession)
     known = changes.join(
         start_rates.select("employee_id", F.col("rate").alias("start_rate")), "employee_id"
     )
