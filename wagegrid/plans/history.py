@@ -230,3 +230,22 @@ RATE_HISTORY_AUDIT_JOB_SQL = f"""
 {_VIOLATIONS}
 SELECT DISTINCT history_id, violation FROM v
 """
+
+
+def run_merge_employee_changes_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Merge the change feed into the staff table and record the merged writes as history.
+
+    Outputs: ``employees`` (the merged snapshot, keyed by ``employee_id``)
+    and ``rate_history`` (one row per distinct write, as the change trigger
+    records them).  The latest write per person wins by ``change_id``, so
+    merging the same feed into the written snapshot again yields the same
+    snapshot.
+    """
+    ws = workspace(spark, "merge_employee_changes_job", out_dir)
+    employees = read_table(spark, tables_dir, "employees")
+    writes = read_table(spark, tables_dir, "employee_writes")
+    merged = ws.write(H.merge_employee_changes(employees, writes).drop("source"), "employees")
+    history = ws.write(H.capture_history(writes, CODED), "rate_history")
+    return {"employees": merged, "rate_history": history}
