@@ -131,3 +131,14 @@ WHERE employee_id = '{TIMESHEET_EMPLOYEE}' AND work_date BETWEEN DATE '2024-03-0
 def namesake_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of people whose names match once case and spacing are ignored."""
     return RP.namesakes(read_table(spark, tables_dir, "employees"))
+
+
+NAMESAKE_EMPLOYEES_SQL = r"""
+WITH k AS (SELECT employee_id,
+                  lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+                    AS name_key
+           FROM employees WHERE name IS NOT NULL)
+SELECT name_key, count(DISTINCT employee_id) AS people,
+       list_sort(list(DISTINCT employee_id)) AS employee_ids
+FROM k GROUP BY name_key HAVING count(DISTINCT employee_id) >= 2
+"""

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wagegrid.functions.columns import normalise_uuid
 from wagegrid.operators import projects as PR
+from wagegrid.plans.projects import PROJECT_CLOSURE_JOB_SQL
 from wagegrid.policy import CODED
 from wagegrid.session import ship_package
 from wagegrid.sources.store import Workspace, workspace
@@ -146,3 +147,7 @@ def stream_close_requests(
     root = out_dir or workspace(spark, "stream_close_requests").root
     run_close_stream(spark, tables_dir, root, max_files_per_trigger)
     return close_outcomes(spark, root).select("request_id", "project_id", "outcome", "participants", "bonus_hours")
+
+
+# The final outcomes of the stream equal the closure job's.
+STREAM_CLOSE_REQUESTS_SQL = PROJECT_CLOSURE_JOB_SQL

@@ -257,3 +257,12 @@ def stream_employee_changes(
     root = out_dir or workspace(spark, "stream_employee_changes").root
     run_change_stream(spark, tables_dir, root, max_files_per_trigger)
     return staff_view(spark, root)
+
+
+STREAM_EMPLOYEE_CHANGES_SQL = """
+WITH w AS (SELECT DISTINCT change_id, employee_id, name, rate FROM employee_writes)
+SELECT employee_id, arg_max({'name': name, 'rate': rate}, change_id).name AS name,
+       arg_max({'name': name, 'rate': rate}, change_id).rate AS rate,
+       count(*) AS writes, max(change_id) AS last_change_id
+FROM w GROUP BY employee_id
+"""

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from wagegrid.functions.columns import price_hours
 from wagegrid.operators import timesheets as TS
+from wagegrid.plans import timesheets as _TSQL
 from wagegrid.policy import CODED, Policy
 from wagegrid.sources.store import workspace
 from wagegrid.sources.tables import read_table, stream_table
@@ -349,3 +350,54 @@ def stream_month_to_date_pay(
     return _live_total(
         spark, tables_dir, out_dir, "stream_month_to_date_pay", "accepted", build, finish, MTD_SCHEMA
     )
+
+
+# -- reference SQL: the final result of each stream equals a batch query ------------
+
+_ACCEPTED_SQL = f"""
+  WITH v AS ({_TSQL._VALIDATED})
+  SELECT *, long_entry OR future_entry OR stale_entry AS required_review
+  FROM v WHERE reject_reason IS NULL"""
+
+WORK_LOG_STREAM_JOB_SQL = _TSQL.WORK_LOG_INGEST_JOB_SQL
+
+STREAM_PROJECT_HOURS_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL})
+SELECT project_id, CAST(sum(work_hours) AS BIGINT) AS hours, count(DISTINCT employee_id) AS people,
+       CAST(sum(CASE WHEN required_review THEN work_hours ELSE 0 END) AS BIGINT) AS flagged_hours
+FROM a GROUP BY project_id
+"""
+
+STREAM_DAILY_HOURS_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL})
+SELECT employee_id, work_date, CAST(sum(work_hours) AS BIGINT) AS hours, count(*) AS entries,
+       sum(work_hours) > 16 AS over_16
+FROM a GROUP BY employee_id, work_date
+"""
+
+STREAM_REVIEW_QUEUE_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL})
+SELECT employee_id, count(*) AS entries, CAST(sum(work_hours) AS BIGINT) AS hours,
+       count(*) FILTER (WHERE long_entry) AS long_entries,
+       count(*) FILTER (WHERE future_entry) AS future_entries,
+       count(*) FILTER (WHERE stale_entry) AS stale_entries
+FROM a WHERE required_review GROUP BY employee_id
+"""
+
+STREAM_REJECT_COUNTS_SQL = f"""
+WITH v AS ({_TSQL._VALIDATED})
+SELECT date_trunc('hour', submitted_at) AS hour, reject_reason, count(*) AS requests
+FROM v WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_MONTH_TO_DATE_PAY_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL}),
+h AS (SELECT employee_id, CAST(sum(work_hours) AS BIGINT) AS worked_hours FROM a
+      WHERE NOT required_review AND work_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+      GROUP BY employee_id)
+SELECT h.employee_id, h.worked_hours,
+       CAST(CASE WHEN h.worked_hours <= 160 THEN h.worked_hours * e.rate
+                 ELSE 160 * e.rate + (h.worked_hours - 160) * e.rate * 1.25 END
+            AS DECIMAL(14,2)) AS salary
+FROM h LEFT JOIN employees e USING (employee_id)
+"""
