@@ -52,6 +52,15 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def date_range_filter(df_columns: list[str], begin, end) -> Column:
+    """``work_date`` in ``[begin, end]``, plus the matching ``work_month`` range when the
+    time log is stored partitioned by month, so whole months are pruned from the scan."""
+    cond = F.col("work_date").between(F.lit(begin), F.lit(end))
+    if "work_month" in df_columns:
+        cond = cond & F.col("work_month").between(month_start(F.lit(begin)), month_start(F.lit(end)))
+    return cond
+
+
 def name_key(c: Column | str) -> Column:
     """Name compared without case or spacing: trimmed, inner blanks collapsed, lower-cased."""
     return F.lower(F.regexp_replace(trim_blanks(c), r"\s+", " "))

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagegrid.functions.columns import month_start, overtime_pay, price_hours
+from wagegrid.functions.columns import date_range_filter, month_start, overtime_pay, price_hours
 from wagegrid.policy import CODED, Policy
 
 # Reasons a requested pay period is refused, in the order they are checked.
@@ -76,14 +76,14 @@ def _flagged_unpaid(logs: DataFrame) -> Column:
     return F.col("required_review") & ~F.col("is_paid")
 
 
-def _in_period(begin: dt.date, end: dt.date) -> Column:
-    return F.col("work_date").between(F.lit(begin), F.lit(end))
+def _in_period(logs: DataFrame, begin: dt.date, end: dt.date) -> Column:
+    return date_range_filter(logs.columns, begin, end)
 
 
 def payable_hours(logs: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
     """``employee_id, worked_hours``: summed payable hours in ``[begin, end]``."""
     return (
-        logs.filter(_in_period(begin, end) & _payable(logs))
+        logs.filter(_in_period(logs, begin, end) & _payable(logs))
         .groupBy("employee_id")
         .agg(F.sum("work_hours").cast("bigint").alias("worked_hours"))
     )
@@ -138,7 +138,7 @@ def monthly_payroll_named(
 
 def _warning_people(logs: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
     return (
-        logs.filter(_in_period(begin, end) & _flagged_unpaid(logs))
+        logs.filter(_in_period(logs, begin, end) & _flagged_unpaid(logs))
         .groupBy("employee_id")
         .agg(F.sum("work_hours").cast("bigint").alias("flagged_hours"))
     )

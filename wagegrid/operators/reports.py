@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagegrid.functions.columns import name_key, normalise_uuid
+from wagegrid.functions.columns import date_range_filter, name_key, normalise_uuid
 from wagegrid.operators.projects import employee_project_hours
 from wagegrid.policy import CODED, Policy
 
@@ -117,7 +117,7 @@ def project_status(projects: DataFrame, requests: DataFrame) -> DataFrame:
 def timesheet(logs: DataFrame, employee_id: str, begin: dt.date, end: dt.date) -> DataFrame:
     """One person's entries in ``[begin, end]``, all columns."""
     return logs.filter(
-        (F.col("employee_id") == employee_id) & F.col("work_date").between(F.lit(begin), F.lit(end))
+        (F.col("employee_id") == employee_id) & date_range_filter(logs.columns, begin, end)
     )
 
 

@@ -241,7 +241,7 @@ def run_work_log_ingest_job(
     accepted = ws.write(TS.accepted_entries(flagged).drop("is_paid"), "accepted")
     rejected = ws.write(TS.rejected_requests(validated), "rejected")
     new_logs = TS.new_log_rows(logs, flagged)
-    time_log = ws.write(logs.unionByName(new_logs), "work_logs")
+    time_log = ws.write_time_log(logs.unionByName(new_logs))
     return {"accepted": accepted, "rejected": rejected, "work_logs": time_log}
 
 

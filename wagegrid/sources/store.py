@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,6 +52,22 @@ class Workspace:
         df.write.mode(mode).parquet(path)
         return df.sparkSession.read.parquet(path)
 
+    def write_time_log(self, df: DataFrame, name: str = "work_logs") -> DataFrame:
+        """Write a time log partitioned by ``work_month`` (first day of the work month).
+
+        Readers filtering on ``work_date`` also filter on ``work_month`` (see
+        ``date_range_filter``), so a month's report reads only that month's
+        folders.
+        """
+        path = self.path(name)
+        (
+            df.withColumn("work_month", F.trunc("work_date", "month"))
+            .write.mode("errorifexists")
+            .partitionBy("work_month")
+            .parquet(path)
+        )
+        return df.sparkSession.read.parquet(path)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         return self.write(df, name, mode="append")
 

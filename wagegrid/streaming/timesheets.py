@@ -5,7 +5,8 @@ and project registers (stream-static joins) and writes it to two ledgers,
 ``accepted`` and ``rejected``, under ``batch=<id>/submit_date=<day>``.  A
 request id that was already written by an earlier micro-batch is dropped
 with an anti-join against the ledgers; since a retry repeats the whole row,
-its submission day is known and only those days' folders are read.  So
+its submission day is known and only those days' ``submit_date`` folders
+are read.  So
 deduplication needs no state store that grows with every id ever seen, and
 nothing is dropped for arriving late.  A micro-batch replayed after a
 failure overwrites its own ``batch=<id>`` folder.
@@ -73,14 +74,20 @@ REJECTED_SCHEMA = T.StructType(
 _INGEST_COLUMNS = ["request_id", "employee_id", "project_id", "work_date", "work_hours", "required_review"]
 
 
-def _seen_ids(spark: SparkSession, root: str, before: int, days: DataFrame) -> DataFrame | None:
-    """``submit_date, request_id`` already written by micro-batches before ``before``."""
+def _seen_ids(spark: SparkSession, root: str, before: int, days: list) -> DataFrame | None:
+    """``submit_date, request_id`` already written by micro-batches before ``before``.
+
+    Only the ledger folders of ``days`` are read: the filter is on the
+    ``submit_date`` partition column, so the scan is pruned to those days.
+    """
     parts = []
     for ledger, schema in (("accepted", ACCEPTED_SCHEMA), ("rejected", REJECTED_SCHEMA)):
         path = f"{root}/{ledger}"
-        if any(b < before for b in batch_ids(spark, path)):
-            rows = spark.read.schema(schema).parquet(path).filter(F.col("batch") < before)
-            parts.append(rows.join(days, "submit_date", "left_semi").select("submit_date", "request_id"))
+        if days and any(b < before for b in batch_ids(spark, path)):
+            rows = spark.read.schema(schema).parquet(path).filter(
+                (F.col("batch") < before) & F.col("submit_date").isin(days)
+            )
+            parts.append(rows.select("submit_date", "request_id"))
     if not parts:
         return None
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -91,14 +98,14 @@ def ingest_batch_writer(employees: DataFrame, projects: DataFrame, root: str, po
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        validated = TS.validate_requests(batch, employees, projects, policy)
-        days = validated.select("submit_date").distinct()
+        checked = TS.validate_requests(batch, employees, projects, policy).persist()
+        # The distinct submission days of one micro-batch: a short list of dates.
+        days = [r.submit_date for r in checked.select("submit_date").distinct().collect()]
         seen = _seen_ids(spark, root, batch_id, days)
-        if seen is not None:
-            validated = validated.join(seen, ["submit_date", "request_id"], "left_anti")
-        validated = validated.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
-        accepted = TS.flag_requests(validated, policy).select(*ACCEPTED_SCHEMA.names)
-        rejected = validated.filter(F.col("reject_reason").isNotNull()).select(
+        fresh = checked if seen is None else checked.join(seen, ["submit_date", "request_id"], "left_anti")
+        fresh = fresh.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
+        accepted = TS.flag_requests(fresh, policy).select(*ACCEPTED_SCHEMA.names)
+        rejected = fresh.filter(F.col("reject_reason").isNotNull()).select(
             "request_id",
             "submitted_at",
             F.col("raw_employee_id").alias("employee_id"),
@@ -113,7 +120,8 @@ def ingest_batch_writer(employees: DataFrame, projects: DataFrame, root: str, po
             rows.write.mode("overwrite").partitionBy("submit_date").parquet(
                 f"{root}/{ledger}/batch={batch_id}"
             )
-        validated.unpersist()
+        fresh.unpersist()
+        checked.unpersist()
 
     return handle
 
