@@ -158,6 +158,7 @@ def test_salary_worked_values(spark):
 def test_leaderboard_merges_namesakes_only_as_coded(spark):
     e = _ids(4)
     proj = "00000000-0000-4000-8000-00000000aaaa"
+    # Made-up staff: two namesakes with equal totals, one other person, one without a name.
     staff = spark.createDataFrame(
         [(e[0], "Ann", 600), (e[1], "Ann", 600), (e[2], "Bob", 600), (e[3], None, 600)],
         "employee_id string, name string, rate int",
