@@ -172,3 +172,39 @@ def test_leaderboard_merges_namesakes_only_as_coded(spark):
     stated = [tuple(r) for r in RP.top_project_workers(logs, staff, register, proj, STATED).collect()]
     assert coded == [(1, None, 9), (2, "Ann", 5), (3, "Bob", 5)]
     assert stated == [(1, e[3], None, 9), (2, e[0], "Ann", 5), (3, e[1], "Ann", 5)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_rate_payroll_matches_python(spark, scale):
+    from decimal import Decimal
+
+    from wagegrid.plans import payroll as PA
+
+    folder = tables(scale)
+    begin, end = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
+    current = {e["employee_id"]: e["rate"] for e in pq.read_table(f"{folder}/employees.parquet").to_pylist()}
+    hist = defaultdict(list)
+    for h in {tuple(r.values()) for r in pq.read_table(f"{folder}/rate_history.parquet").to_pylist()}:
+        hid, emp, rate, day = h
+        if emp is not None and rate is not None and day is not None and rate > 0:
+            hist[emp].append((day, hid, rate))
+    days = defaultdict(lambda: defaultdict(int))
+    for r in pq.read_table(f"{folder}/work_logs.parquet").to_pylist():
+        if begin <= r["work_date"] <= end and not r["required_review"] and not r["is_paid"]:
+            days[r["employee_id"]][r["work_date"]] += r["work_hours"]
+    want = {}
+    for emp, per_day in days.items():
+        done, pay = 0, Decimal(0)
+        for day in sorted(per_day):
+            h = per_day[day]
+            rows = sorted(x for x in hist.get(emp, []) if x[0] <= day)
+            rate = rows[-1][2] if rows else current.get(emp)
+            if rate is None:
+                pay = None
+                break
+            regular = max(min(h, 160 - done), 0)
+            pay += regular * rate + Decimal(h - regular) * rate * Decimal("1.25")
+            done += h
+        want[emp] = (sum(per_day.values()), None if pay is None else pay.quantize(Decimal("0.01")))
+    got = {r.id: (r.worked_hours, r.salary) for r in PA.payroll_at_history_rates(spark, folder).collect()}
+    assert got == want

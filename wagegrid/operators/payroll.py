@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagegrid.functions.columns import date_range_filter, month_start, overtime_pay, price_hours
@@ -290,3 +290,77 @@ def reprice(payroll: DataFrame, new_rates: DataFrame, policy: Policy = CODED) ->
         F.col("salary").alias("old_salary"),
         price_hours("worked_hours", "new_rate", policy).alias("salary"),
     )
+
+
+def payroll_at_history_rates(
+    logs: DataFrame,
+    employees: DataFrame,
+    timeline: DataFrame,
+    begin: dt.date,
+    end: dt.date,
+    policy: Policy = CODED,
+) -> DataFrame:
+    """One month's pay with each day priced at the rate in force that day.
+
+    ``timeline`` holds rate periods (``employee_id, rate, from_date,
+    valid_to``; see the rate timeline).  Payable hours are summed per person
+    and day; each day takes the rate of the period covering it, or the
+    current rate when no period does.  The first 160 hours of the month, in
+    work-day order, are regular and later hours are overtime at 1.25, so a
+    rise in the middle of the month prices exactly the hours after it.
+
+    Returns ``id, worked_hours, salary, current_rate_salary, history_days,
+    current_rate_days``.  Days are an equi-join on the person plus a range
+    condition on the date, one match per day; the running total is a window
+    per person over that month's days only.
+    """
+    check_period(begin, end)
+    std = policy.standard_month_hours
+    daily = (
+        logs.filter(_in_period(logs, begin, end) & _payable(logs))
+        .groupBy("employee_id", "work_date")
+        .agg(F.sum("work_hours").cast("bigint").alias("h"))
+    )
+    periods = timeline.select(
+        "employee_id",
+        F.col("rate").alias("period_rate"),
+        F.col("from_date").alias("p_from"),
+        F.coalesce("valid_to", F.lit(dt.date(9999, 12, 31))).alias("p_to"),
+    ).filter(F.col("p_from") <= F.lit(end))
+    cond = (
+        (daily["employee_id"] == periods["employee_id"])
+        & (daily["work_date"] >= periods["p_from"])
+        & (daily["work_date"] <= periods["p_to"])
+    )
+    dated = daily.join(periods, cond, "left").select(daily["employee_id"], "work_date", "h", "period_rate")
+    current = employees.select("employee_id", F.col("rate").alias("current_rate"))
+    w = Window.partitionBy("employee_id").orderBy("work_date")
+    before = F.coalesce(F.sum("h").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    priced = (
+        dated.join(current, "employee_id", "left")
+        .withColumn("rate", F.coalesce("period_rate", "current_rate").cast("bigint"))
+        .withColumn("regular", F.greatest(F.least(F.col("h"), F.lit(std) - before), F.lit(0)))
+        .withColumn("extra", F.col("h") - F.col("regular"))
+    )
+    factor = F.lit(policy.overtime_factor).cast("decimal(6,4)")
+    day_pay = (F.col("regular") * F.col("rate")).cast("decimal(24,2)") + (
+        F.col("extra") * F.col("rate")
+    ).cast("decimal(22,0)") * factor
+    return (
+        priced.groupBy("employee_id")
+        .agg(
+            F.sum("h").cast("bigint").alias("worked_hours"),
+            F.sum(day_pay).alias("pay"),
+            F.first("current_rate").alias("current_rate"),
+            F.count(F.when(F.col("period_rate").isNotNull(), 1)).alias("history_days"),
+            F.count(F.when(F.col("period_rate").isNull(), 1)).alias("current_rate_days"),
+        )
+        .select(
+            F.col("employee_id").alias("id"),
+            "worked_hours",
+            F.col("pay").cast("decimal(14,2)").alias("salary"),
+            price_hours("worked_hours", "current_rate", policy).alias("current_rate_salary"),
+            "history_days",
+            "current_rate_days",
+        )
+    )

@@ -254,3 +254,15 @@ def monthly_payroll_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MONTHLY_PAYROLL_JOB_SQL = _PERIOD_PAYROLL_SQL.format(id="employee_id")
+
+
+def payroll_at_history_rates(
+    spark: SparkSession, tables_dir: str, begin: dt.date = MONTH_BEGIN, end: dt.date = MONTH_END
+) -> DataFrame:
+    """The month's pay with each day priced at the rate the history says was in force."""
+    from wagegrid.operators.history import rate_timeline
+
+    logs = read_table(spark, tables_dir, "work_logs")
+    employees = read_table(spark, tables_dir, "employees")
+    timeline = rate_timeline(read_table(spark, tables_dir, "rate_history"))
+    return P.payroll_at_history_rates(logs, employees, timeline, begin, end, CODED)
