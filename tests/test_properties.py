@@ -65,3 +65,28 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     base = _rows(R.apply_rate_changes(employees, parsed))
     shuffled = R.apply_rate_changes(employees.repartition(parts), parsed.repartition(parts + 1))
     assert _rows(shuffled) == base
+
+
+def test_rate_change_job_outputs_agree(spark):
+    from wagegrid.plans import rates as RP
+
+    folder = tables("odd")
+    out = RP.run_rate_change_job(spark, folder, tempfile.mkdtemp(prefix="rates-"))
+    steps = RP.rate_change_steps(spark, folder)
+    assert out["rate_history"].count() == steps.count()
+    final = {r.employee_id: r.rate for r in RP.apply_rate_changes(spark, folder).collect()}
+    assert {r.employee_id: r.rate for r in out["employees"].collect()} == final
+    assert out["rejected_payloads"].count() == RP.rate_payload_rejects(spark, folder).count()
+
+
+def test_indexation_validates_before_writing(spark):
+    import os
+
+    import pytest
+
+    from wagegrid.plans import rates as RP
+
+    out = tempfile.mkdtemp(prefix="index-")
+    with pytest.raises(ValueError, match="NON_POSITIVE_PERCENT"):
+        RP.run_salary_indexation_job(spark, tables("sf0.001"), p=0, out_dir=out)
+    assert os.listdir(out) == []
