@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from hypothesis import given, settings
@@ -23,10 +24,51 @@ def _rows(df):
 
 def test_merge_rerun_changes_nothing(spark):
     folder = tables("odd")
-    out = HP.run_merge_employee_changes_job(spark, folder, tempfile.mkdtemp(prefix="merge-"))
+    run = tempfile.mkdtemp(prefix="merge-")
+    first = HP.run_merge_employee_changes_job(spark, folder, run)
     writes = read_table(spark, folder, "employee_writes")
-    again = H.merge_employee_changes(out["employees"], writes).drop("source")
-    assert _rows(again) == _rows(out["employees"])
+    assert _rows(first["rate_history"]) == _rows(H.capture_history(writes))
+    again = HP.run_merge_employee_changes_job(
+        spark,
+        folder,
+        tempfile.mkdtemp(prefix="merge-"),
+        staff_path=f"{run}/{_run_id(run)}/employees",
+        history_path=f"{run}/{_run_id(run)}/rate_history",
+    )
+    assert again["appended"].count() == 0
+    assert _rows(again["employees"]) == _rows(first["employees"])
+    assert _rows(again["rate_history"]) == _rows(first["rate_history"])
+
+
+def test_merge_in_two_deliveries_equals_one(spark):
+    """Merging the feed's older half, then the whole feed, records each write once."""
+    folder = tables("odd")
+    writes = read_table(spark, folder, "employee_writes")
+    cut = writes.agg(F.percentile_approx("change_id", 0.5)).first()[0]
+    part = tempfile.mkdtemp(prefix="merge-input-")
+    read_table(spark, folder, "employees").write.parquet(f"{part}/employees.parquet")
+    writes.filter(F.col("change_id") <= cut).write.parquet(f"{part}/employee_writes.parquet")
+    run = tempfile.mkdtemp(prefix="merge-")
+    first = HP.run_merge_employee_changes_job(spark, part, run)
+    second = HP.run_merge_employee_changes_job(
+        spark,
+        folder,
+        tempfile.mkdtemp(prefix="merge-"),
+        staff_path=f"{run}/{_run_id(run)}/employees",
+        history_path=f"{run}/{_run_id(run)}/rate_history",
+    )
+    whole = H.capture_history(writes)
+    assert first["appended"].count() + second["appended"].count() == whole.count()
+    assert _rows(second["rate_history"]) == _rows(whole)
+    direct = H.merge_employee_changes(read_table(spark, folder, "employees"), writes)
+    assert _rows(second["employees"].select("employee_id", "name", "rate")) == _rows(
+        direct.select("employee_id", "name", "rate")
+    )
+
+
+def _run_id(root):
+    (job,) = os.listdir(os.path.join(root, "merge_employee_changes_job"))
+    return os.path.join("merge_employee_changes_job", job)
 
 
 def test_accepted_plus_rejected_is_distinct_requests(spark):

@@ -68,6 +68,27 @@ def capture_history(writes: DataFrame, policy: Policy = CODED) -> DataFrame:
     )
 
 
+def uncaptured_history(existing: DataFrame, writes: DataFrame) -> DataFrame:
+    """History rows for the writes that ``existing`` does not yet record.
+
+    Writes already in the history (by ``change_id``) are skipped, so feeding
+    the same writes again yields no rows.  New rows continue each employee's
+    versions after the highest one recorded, in ``change_id`` order; on an
+    empty history this is ``capture_history`` of the writes.
+    """
+    recorded = existing.select("change_id").distinct()
+    base = existing.groupBy("employee_id").agg(F.max("version").alias("base"))
+    w = Window.partitionBy("employee_id").orderBy("change_id")
+    fresh = distinct_writes(writes).join(recorded, "change_id", "left_anti")
+    return fresh.join(base, "employee_id", "left").select(
+        "employee_id",
+        (F.coalesce("base", F.lit(0)) + F.row_number().over(w)).cast("int").alias("version"),
+        "rate",
+        F.to_date("changed_at").alias("from_date"),
+        "change_id",
+    )
+
+
 def audit_history(history: DataFrame, employees: DataFrame, policy: Policy = CODED) -> DataFrame:
     """``history_id, violation, rows``: every declared constraint a history row breaks.
 

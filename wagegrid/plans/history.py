@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagegrid.operators import history as H
 from wagegrid.policy import CODED, STATED
 from wagegrid.sources.store import workspace
-from wagegrid.sources.tables import read_table
+from wagegrid.sources.tables import HISTORY_SCHEMA, SCHEMAS, read_table
 
 # Day of the standard "rate in force" report.
 AS_OF_DAY = dt.date(2024, 3, 31)
@@ -141,25 +141,6 @@ FROM v WHERE from_date <= DATE '2024-03-31' GROUP BY employee_id
 """
 
 
-def merge_employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staff table with the change feed merged in, latest write per person winning."""
-    return H.merge_employee_changes(
-        read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "employee_writes")
-    )
-
-
-MERGE_EMPLOYEE_CHANGES_SQL = """
-WITH w AS (SELECT employee_id, arg_max({'name': name, 'rate': rate}, change_id) AS w
-           FROM employee_writes GROUP BY employee_id),
-l AS (SELECT employee_id, w.name AS name, w.rate AS rate FROM w)
-SELECT coalesce(l.employee_id, e.employee_id) AS employee_id,
-       CASE WHEN l.employee_id IS NOT NULL THEN l.name ELSE e.name END AS name,
-       CASE WHEN l.employee_id IS NOT NULL THEN l.rate ELSE e.rate END AS rate,
-       CASE WHEN l.employee_id IS NOT NULL THEN 'feed' ELSE 'table' END AS source
-FROM employees e FULL JOIN l USING (employee_id)
-"""
-
-
 def run_rate_history_seed_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> dict[str, DataFrame]:
@@ -233,19 +214,55 @@ SELECT DISTINCT history_id, violation FROM v
 
 
 def run_merge_employee_changes_job(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    staff_path: str | None = None,
+    history_path: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Merge the change feed into the staff table and record the merged writes as history.
-
-    Outputs: ``employees`` (the merged snapshot, keyed by ``employee_id``)
-    and ``rate_history`` (one row per distinct write, as the change trigger
-    records them).  The latest write per person wins by ``change_id``, so
-    merging the same feed into the written snapshot again yields the same
-    snapshot.
+    """Merge the change feed into the staff table and append the merged writes to the history.
+
+    ``staff_path`` is the staff snapshot to merge into (by default the
+    ``employees`` table) and ``history_path`` the history table to append to
+    (by default a new one in the run folder).  Outputs: ``employees``, the
+    merged snapshot keyed by ``employee_id`` with the ``source`` of each row;
+    ``appended``, the history rows this run added; ``rate_history``, the
+    whole history after the append.
+
+    The latest write per person wins by ``change_id`` and writes already in
+    the history are not recorded again, so rerunning on the written snapshot
+    and history with the same feed leaves both as they were.
     """
     ws = workspace(spark, "merge_employee_changes_job", out_dir)
-    employees = read_table(spark, tables_dir, "employees")
+    if staff_path:
+        employees = spark.read.schema(SCHEMAS["employees"]).parquet(staff_path)
+    else:
+        employees = read_table(spark, tables_dir, "employees")
     writes = read_table(spark, tables_dir, "employee_writes")
-    merged = ws.write(H.merge_employee_changes(employees, writes).drop("source"), "employees")
-    history = ws.write(H.capture_history(writes, CODED), "rate_history")
-    return {"employees": merged, "rate_history": history}
+    merged = ws.write(H.merge_employee_changes(employees, writes), "employees")
+    if history_path:
+        existing = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    else:
+        history_path = ws.path("rate_history")
+        existing = spark.createDataFrame([], HISTORY_SCHEMA)
+    appended = ws.write(H.uncaptured_history(existing, writes), "appended")
+    appended.write.mode("append").parquet(history_path)
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    return {"employees": merged, "appended": appended, "rate_history": history}
+
+
+def merge_employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the merge job and return the written staff snapshot."""
+    return run_merge_employee_changes_job(spark, tables_dir)["employees"]
+
+
+MERGE_EMPLOYEE_CHANGES_SQL = """
+WITH w AS (SELECT employee_id, arg_max({'name': name, 'rate': rate}, change_id) AS w
+           FROM employee_writes GROUP BY employee_id),
+l AS (SELECT employee_id, w.name AS name, w.rate AS rate FROM w)
+SELECT coalesce(l.employee_id, e.employee_id) AS employee_id,
+       CASE WHEN l.employee_id IS NOT NULL THEN l.name ELSE e.name END AS name,
+       CASE WHEN l.employee_id IS NOT NULL THEN l.rate ELSE e.rate END AS rate,
+       CASE WHEN l.employee_id IS NOT NULL THEN 'feed' ELSE 'table' END AS source
+FROM employees e FULL JOIN l USING (employee_id)
+"""
