@@ -132,3 +132,16 @@ def test_indexation_validates_before_writing(spark):
     with pytest.raises(ValueError, match="NON_POSITIVE_PERCENT"):
         RP.run_salary_indexation_job(spark, tables("sf0.001"), p=0, out_dir=out)
     assert os.listdir(out) == []
+
+
+def test_sliced_numbering_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from wagegrid.operators.numbering import number_within
+
+    # Made-up rows for the test: one hot key with most rows, a NULL key, gaps in the order values.
+    rows = [("hot", i * 3) for i in range(200)] + [("cold", 7), ("cold", 2), (None, 5), (None, 40)]
+    df = spark.createDataFrame(rows, "k string, o bigint")
+    got = number_within(df, "k", "o", width=8)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o")))
+    assert _rows(got) == _rows(want)

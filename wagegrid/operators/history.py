@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagegrid.operators.numbering import number_within
 from wagegrid.policy import CODED, Policy
 
 # Constraint violations of an exported history row.
@@ -48,23 +49,35 @@ def capture_history(writes: DataFrame, policy: Policy = CODED) -> DataFrame:
     """``employee_id, version, rate, from_date, change_id`` rows the change trigger records.
 
     Versions count an employee's recorded writes in ``change_id`` order,
-    from 1.  Stated rules keep only inserts, first writes and real changes.
+    from 1.  Stated rules keep only inserts, first writes and real changes;
+    the previous write's rate is found by joining each write to the one
+    numbered just before it.  Numbering is sliced (``number_within``), so an
+    employee with a large share of the feed is spread over many tasks.
     """
-    w = Window.partitionBy("employee_id").orderBy("change_id")
     rows = distinct_writes(writes).select(
         "employee_id", "op", "rate", F.to_date("changed_at").alias("from_date"), "change_id"
     )
     if policy.stated:
-        prev = F.lag("rate").over(w)
-        first = F.row_number().over(w) == 1
-        keep = (F.col("op") == "INSERT") | first | ~prev.eqNullSafe(F.col("rate"))
-        rows = rows.withColumn("keep", keep).filter("keep")
-    return rows.select(
-        "employee_id",
-        F.row_number().over(w).cast("int").alias("version"),
-        "rate",
-        "from_date",
-        "change_id",
+        numbered = number_within(rows, "employee_id", "change_id")
+        prev = numbered.select(
+            F.col("employee_id").alias("prev_employee"),
+            (F.col("seq") + 1).alias("prev_next"),
+            F.col("rate").alias("prev_rate"),
+        )
+        joined = numbered.join(
+            prev,
+            numbered["employee_id"].eqNullSafe(prev["prev_employee"])
+            & (numbered["seq"] == prev["prev_next"]),
+            "left",
+        )
+        keep = (
+            (F.col("op") == "INSERT")
+            | (F.col("seq") == 1)
+            | ~F.col("prev_rate").eqNullSafe(F.col("rate"))
+        )
+        rows = joined.filter(keep).select(*rows.columns)
+    return number_within(rows, "employee_id", "change_id", name="version").select(
+        "employee_id", "version", "rate", "from_date", "change_id"
     )
 
 
@@ -78,11 +91,11 @@ def uncaptured_history(existing: DataFrame, writes: DataFrame) -> DataFrame:
     """
     recorded = existing.select("change_id").distinct()
     base = existing.groupBy("employee_id").agg(F.max("version").alias("base"))
-    w = Window.partitionBy("employee_id").orderBy("change_id")
     fresh = distinct_writes(writes).join(recorded, "change_id", "left_anti")
-    return fresh.join(base, "employee_id", "left").select(
+    numbered = number_within(fresh, "employee_id", "change_id")
+    return numbered.join(base, "employee_id", "left").select(
         "employee_id",
-        (F.coalesce("base", F.lit(0)) + F.row_number().over(w)).cast("int").alias("version"),
+        (F.coalesce("base", F.lit(0)) + F.col("seq")).cast("int").alias("version"),
         "rate",
         F.to_date("changed_at").alias("from_date"),
         "change_id",

@@ -207,12 +207,25 @@ def retried_requests(requests: DataFrame) -> DataFrame:
 
 
 def duplicate_entries(logs: DataFrame) -> DataFrame:
-    """Entries recorded more than once under different log ids, with the ids ascending."""
+    """Entries recorded more than once under different log ids, with the ids ascending.
+
+    Copies are counted first with a map-side partial count; only the rows
+    of repeated entries then go through the id collection, so the unique
+    bulk of the log never builds per-key lists.
+    """
     keys = ["employee_id", "project_id", "work_date", "work_hours"]
-    return (
+    repeated = (
         logs.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("log_id")).alias("log_ids"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
+        .select(*[F.col(k).alias(f"dup_{k}") for k in keys])
+    )
+    same = [logs[k].eqNullSafe(repeated[f"dup_{k}"]) for k in keys]
+    return (
+        logs.select(*keys, "log_id")
+        .join(repeated, same, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("log_id")).alias("log_ids"))
     )
 
 
