@@ -145,3 +145,35 @@ def test_sliced_numbering_equals_row_number(spark):
     got = number_within(df, "k", "o", width=8)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o")))
     assert _rows(got) == _rows(want)
+
+
+def test_prefix_sliced_numbering_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from wagegrid.operators.numbering import number_within, prefix_slices
+
+    # Made-up rows for the test: uuid-like ids under one hot key, a repeated id, a NULL id and a NULL key.
+    ids = [f"{i:03x}{i * 7919 % 4096:03x}-id" for i in range(300)]
+    rows = [("hot", x) for x in ids] + [("hot", ids[5]), ("hot", None), (None, "abc"), ("cold", "zz")]
+    df = spark.createDataFrame(rows, "k string, o string")
+    got = number_within(df, "k", "o", slices=prefix_slices("o", 2))
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o")))
+    assert _rows(got) == _rows(want)
+
+
+def test_bonus_log_ids_follow_request_then_employee_order(spark):
+    import datetime as dt
+
+    # Made-up rows for the test: stored ids with a gap, two requests, participants listed out of order.
+    logs = spark.createDataFrame([(4,), (11,)], "log_id bigint")
+    day = dt.date(2024, 3, 31)
+    people = [(20, "c"), (7, "b"), (20, "a"), (7, "d"), (20, "b")]
+    entries = spark.createDataFrame(
+        [(r, e, f"p{r}", day, 8, False, True) for r, e in people],
+        "request_id bigint, employee_id string, project_id string, work_date date,"
+        " work_hours int, required_review boolean, is_paid boolean",
+    )
+    got = sorted((r.log_id, r.project_id, r.employee_id) for r in PR.bonus_log_rows(logs, entries).collect())
+    ordered = sorted(people)
+    want = [(11 + i + 1, f"p{r}", e) for i, (r, e) in enumerate(ordered)]
+    assert got == want

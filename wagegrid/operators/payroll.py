@@ -326,7 +326,13 @@ def payroll_at_history_rates(
         F.col("rate").alias("period_rate"),
         F.col("from_date").alias("p_from"),
         F.coalesce("valid_to", F.lit(dt.date(9999, 12, 31))).alias("p_to"),
-    ).filter(F.col("p_from") <= F.lit(end))
+    ).filter(
+        # Only non-empty periods that overlap the month: at most one per day per person,
+        # however long a person's history is.
+        (F.col("p_from") <= F.lit(end))
+        & (F.col("p_to") >= F.lit(begin))
+        & (F.col("p_to") >= F.col("p_from"))
+    )
     cond = (
         (daily["employee_id"] == periods["employee_id"])
         & (daily["work_date"] >= periods["p_from"])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagegrid.functions.columns import month_start, normalise_uuid, trunc_div
+from wagegrid.operators.numbering import number_within, prefix_slices
 from wagegrid.policy import CODED, Policy
 
 # Outcomes of a close request.
@@ -232,10 +233,11 @@ def bonus_log_rows(logs: DataFrame, entries: DataFrame) -> DataFrame:
         "request_id",
         (F.sum("n").over(Window.orderBy("request_id")) - F.col("n")).alias("start"),
     )
-    slot = F.row_number().over(Window.partitionBy("request_id").orderBy("employee_id"))
+    slotted = number_within(
+        entries, "request_id", "employee_id", name="slot", slices=prefix_slices("employee_id")
+    )
     return (
-        entries.withColumn("slot", slot)
-        .join(starts, "request_id")
+        slotted.join(starts, "request_id")
         .crossJoin(F.broadcast(base))
         .select(
             (F.col("base") + F.col("start") + F.col("slot")).alias("log_id"),

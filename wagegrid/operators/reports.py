@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagegrid.functions.columns import date_range_filter, name_key, normalise_uuid
+from wagegrid.operators.numbering import number_within, prefix_slices
 from wagegrid.operators.projects import employee_project_hours
 from wagegrid.policy import CODED, Policy
 
@@ -88,10 +89,13 @@ def rate_roster(employees: DataFrame) -> DataFrame:
         "rate",
         (F.sum("n").over(Window.orderBy("rate")) - F.col("n")).alias("offset"),
     )
-    inner = Window.partitionBy("rate").orderBy("employee_id")
+    # Within a rate, staff are numbered in id-prefix slices, so a rate most staff share
+    # is still numbered by many tasks.
+    inner = number_within(
+        employees, "rate", "employee_id", name="inner", slices=prefix_slices("employee_id")
+    )
     return (
-        employees.withColumn("inner", F.row_number().over(inner))
-        .join(offsets, "rate")
+        inner.join(offsets, "rate")
         .select(
             (F.col("offset") + F.col("inner")).cast("bigint").alias("position"),
             "employee_id",
