@@ -177,3 +177,26 @@ def test_bonus_log_ids_follow_request_then_employee_order(spark):
     ordered = sorted(people)
     want = [(11 + i + 1, f"p{r}", e) for i, (r, e) in enumerate(ordered)]
     assert got == want
+
+
+def test_rate_timeline_equals_window_version(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    # Made-up history for the test: one employee with many rows across months, two rows on one day,
+    # and a second employee with a single row.
+    base = dt.date(2023, 1, 1)
+    rows = [(i, "e1", 100 + i, base + dt.timedelta(days=i * 9)) for i in range(60)]
+    rows += [(100, "e1", 999, base + dt.timedelta(days=18)), (200, "e2", 300, base)]
+    history = spark.createDataFrame(rows, "history_id bigint, employee_id string, rate int, from_date date")
+    w = Window.partitionBy("employee_id").orderBy("from_date", "history_id")
+    want = H.valid_history(history).select(
+        "employee_id",
+        F.row_number().over(w).cast("int").alias("seq"),
+        "history_id",
+        "rate",
+        "from_date",
+        F.date_sub(F.lead("from_date").over(w), 1).alias("valid_to"),
+    )
+    assert _rows(H.rate_timeline(history)) == _rows(want)

@@ -12,7 +12,7 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.operators.numbering import number_within
@@ -153,16 +153,31 @@ def rate_timeline(history: DataFrame) -> DataFrame:
     """``employee_id, seq, history_id, rate, from_date, valid_to`` rate periods.
 
     ``valid_to`` is the day before the next row's ``from_date`` (NULL for the
-    last row).
+    last row).  Rows are numbered in monthly slices of ``from_date`` (``number_within``)
+    and each row finds its successor by joining on (employee, number + 1),
+    so a long history of one employee is spread over many tasks.
     """
-    w = Window.partitionBy("employee_id").orderBy("from_date", "history_id")
-    return valid_history(history).select(
+    numbered = number_within(
+        valid_history(history),
         "employee_id",
-        F.row_number().over(w).cast("int").alias("seq"),
+        ["from_date", "history_id"],
+        slices=F.trunc("from_date", "month"),
+    )
+    following = numbered.select(
+        F.col("employee_id").alias("next_employee"),
+        (F.col("seq") - 1).alias("next_of"),
+        F.col("from_date").alias("next_from"),
+    )
+    same = numbered["employee_id"].eqNullSafe(following["next_employee"]) & (
+        numbered["seq"] == following["next_of"]
+    )
+    return numbered.join(following, same, "left").select(
+        "employee_id",
+        "seq",
         "history_id",
         "rate",
         "from_date",
-        F.date_sub(F.lead("from_date").over(w), 1).alias("valid_to"),
+        F.date_sub("next_from", 1).alias("valid_to"),
     )
 
 

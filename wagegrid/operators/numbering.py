@@ -35,18 +35,21 @@ def prefix_slices(order: str, chars: int = DEFAULT_PREFIX_CHARS) -> Column:
 def number_within(
     df: DataFrame,
     key: str,
-    order: str,
+    order: str | list[str],
     name: str = "seq",
     width: int = DEFAULT_SLICE_WIDTH,
     slices: Column | None = None,
 ) -> DataFrame:
     """``df`` with ``name``: the 1-based position of each row among its key's rows by ``order``.
 
-    The result equals ``row_number()`` over ``partitionBy(key).orderBy(order)``.
-    ``slices`` must not fall as ``order`` rises; by default ``order`` is
-    integral and sliced into runs of ``width`` values.
+    The result equals ``row_number()`` over ``partitionBy(key).orderBy(*order)``.
+    ``slices`` must not fall as ``order`` rises; by default ``order`` is one
+    integral column, sliced into runs of ``width`` values.
     """
-    cut = integral_slices(order, width) if slices is None else slices
+    columns = [order] if isinstance(order, str) else list(order)
+    if slices is None and len(columns) != 1:
+        raise ValueError("an order of several columns needs explicit slices")
+    cut = integral_slices(columns[0], width) if slices is None else slices
     sliced = df.withColumn("_slice", cut)
     counts = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -55,7 +58,7 @@ def number_within(
         (F.sum("_n").over(Window.partitionBy(key).orderBy("_slice")) - F.col("_n")).alias("_offset"),
     )
     inner = sliced.withColumn(
-        "_i", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(order))
+        "_i", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*columns))
     )
     same = [inner[key].eqNullSafe(offsets["_key"]), inner["_slice"].eqNullSafe(offsets["_at"])]
     return inner.join(offsets, same).select(
