@@ -41,3 +41,10 @@ def test_payroll_filters_reach_the_scan(spark):
 def test_leaderboards_limit_before_shuffling(spark):
     assert "WindowGroupLimit" in _plan(RE.top_workers_by_project(spark, tables("sf0.001")))
     assert "TakeOrderedAndProject" in _plan(RE.top_project_workers(spark, tables("sf0.001")))
+
+
+def test_project_leaderboard_limits_before_the_shuffle(spark):
+    # A partial per-project top-k runs in each map task, then a final one after the exchange,
+    # so a project with most of the staff ships only k rows per task.
+    plan = _plan(RE.top_workers_by_project(spark, tables("sf0.001")))
+    assert plan.count("WindowGroupLimit") >= 2
