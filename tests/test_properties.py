@@ -200,3 +200,22 @@ def test_rate_timeline_equals_window_version(spark):
         F.date_sub(F.lead("from_date").over(w), 1).alias("valid_to"),
     )
     assert _rows(H.rate_timeline(history)) == _rows(want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-50, max_value=50)),
+        max_size=40,
+        unique=True,
+    )
+)
+def test_numbering_matches_row_number_on_random_rows(spark, rows):
+    from pyspark.sql import Window
+
+    from wagegrid.operators.numbering import number_within
+
+    df = spark.createDataFrame(rows, "k string, o bigint")
+    got = number_within(df, "k", "o", width=4)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("k").orderBy("o")))
+    assert _rows(got) == _rows(want)
