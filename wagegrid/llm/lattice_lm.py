@@ -13,9 +13,9 @@ word table for the others only.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import exp, log
+from math import exp, fsum, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from wagegrid.session import ship_package
 
 FREQUENT_WORDS = 200_000
 _COUNTED_AT_ONCE = 1_000_000
+# Longer words are always joined, which bounds the size of the frequent words' table.
+_LONGEST_FREQUENT = 64
 _LN10 = log(10)
 # The end of a text, which no word equals.
 END = ""
@@ -230,13 +232,44 @@ def score_texts(docs: DataFrame, model_file: str, out_col: str = "held_out", tex
     texts = docs.select(F.coalesce(F.col(out_col), F.lit(False)), F.col(text_col))
     counted = texts.mapInArrow(_counted_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counted = stored(counted, "word-counts")
-    tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("n > 0")).first()
+    tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
     shared = spark.sparkContext.broadcast(fit_lattice(counted, load_pieces(model_file)))
     words = stored(counted.mapInArrow(lambda batches: _word_scores(*shared.value)(batches), "word string, n long, score double"), "word-scores")
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    table = dict(zip(top["word"].cast(pa.binary()).to_pylist(), zip(top["n"].to_pylist(), top["score"].to_pylist(), strict=True), strict=True))
+    top = words.where(F.char_length("word") <= _LONGEST_FREQUENT).orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    keys = top["word"].cast(pa.binary()).to_pylist()
+    table = dict(zip(keys, zip(top["n"].to_pylist(), top["score"].to_pylist(), strict=True), strict=True))
     known = spark.sparkContext.broadcast(table)
 
-    rows = docs.select(F.struct(*kept).alias("source"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    return rows, known, words, tokens, distinct
+    # The row numbers are fixed by writing them, so that both uses below agree on them.
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("at"), *kept).alias("row"), F.col(text_col).alias("text"))
+    sums = "row {}, n_tokens long, n_known long, base double, score double, rest array<string>".format(rows.schema["row"].dataType.simpleString())
+    parts = stored(rows.mapInArrow(lambda batches: _frequent_sums(known.value, tokens, distinct)(batches), sums), "frequent-sums")
+
+    size = log(tokens + distinct + 1)
+    rare = (
+        parts.select(F.col("row.at").alias("at"), F.explode("rest").alias("word"))
+        .join(words, "word")
+        .groupBy("at")
+        .agg(
+            F.count_if(F.col("n") > 0).alias("known_rest"),
+            F.sum(F.log(F.col("n") + 1) - size).alias("base_rest"),
+            F.sum("score").alias("score_rest"),
+        )
+    )
+    whole = parts.join(rare, F.col("row.at") == F.col("at"), "left")
+    none = F.lit(0)
+    return whole.select(
+        *(F.col("row")[c].alias(c) for c in kept),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("known_rest", none)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        ((F.col("base") + F.coalesce("base_rest", none)) / _LN10).alias("base_score"),
+        ((F.col("score") + F.coalesce("score_rest", none)) / _LN10).alias("score"),
+    )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, learnt from six sevenths of them."""
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
+    return score_texts(docs, tokenizer_path("piece_bpe_32k.model"))
