@@ -7,7 +7,8 @@ similarity of at least ``percent`` / 100.  The join is a prefix-filtered one:
   n-gram within their *prefixes*, the first ``n - ceil(percent * n / 100) + 1``.
 * The size of both sets and the place of the shared n-gram bound the overlap
   still possible (*length* and *positional* filter).
-* Counts of the n-grams by hash range bound it again (*suffix* filter).
+* Counts of the n-grams by hash range, a kilobyte a set, bound it again (*suffix*
+  filter), so that whole sets travel only for pairs that are likely to link.
 * What is left is verified on the whole sets, each pair once.
 
 Equal sets are one node from the start.  Within a group of near copies all
@@ -37,30 +38,39 @@ from wagegrid.session import ship_package
 WORDS = 5
 PERCENT = 75
 _COUNT_BITS = 18
-_PARTS = 64
+_RANGE_BITS = 10
+
+
+def _ranges(s: np.ndarray) -> bytes:
+    counts = np.bincount((s >> np.uint64(64 - _RANGE_BITS)).astype(np.int64), minlength=1 << _RANGE_BITS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def _sets_and_counts(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of ``(id, size, set_id)``, and per task one row of n-gram counts by hash range."""
+    """Rows of ``(id, size, set_id, ranges)``, and per task one row of n-gram counts by hash.
+
+    ``ranges`` holds how many n-grams of the set fall into each range of hashes, a byte each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNT_BITS, dtype=np.int64)
-        names = ["id", "size", "set_id", "counts"]
+        names = ["id", "size", "set_id", "ranges", "counts"]
         kind = pa.list_(pa.int64())
         id_type = None
         for batch in batches:
             id_type = batch.column(0).type
-            sizes, ids = [], []
+            sizes, ids, ranges = [], [], []
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 ids.append(set_id(s))
+                ranges.append(_ranges(s))
                 np.add.at(counts, (s >> np.uint64(64 - _COUNT_BITS)).astype(np.int64), 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.nulls(len(ids), kind)], names
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(ranges, pa.binary()), pa.nulls(len(ids), kind)], names
             )
         if id_type is not None:
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([counts], kind)], names
+                [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts], kind)], names
             )
 
     return run
@@ -91,7 +101,7 @@ def _prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable[[Iter
 
 
 def _whole_sets(words: int, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of ``(set_id, size, parts, grams)`` for the sets that pass the filter of wanted ids."""
+    """Rows of ``(set_id, size, grams)`` for the sets that pass the filter of wanted ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -105,31 +115,59 @@ def _whole_sets(words: int, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordB
                 [
                     pa.array([k for k, _ in found], pa.int64()),
                     pa.array([len(s) for _, s in found], pa.int32()),
-                    pa.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=_PARTS).astype(np.int32) for _, s in found], pa.list_(pa.int32())),
                     pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64())),
                 ],
-                ["set_id", "size", "parts", "grams"],
+                ["set_id", "size", "grams"],
             )
 
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids that link, compared on their whole sets."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
-    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(ids, "set_id"))
-    sets = texts.mapInArrow(lambda batches: _whole_sets(words, wanted.value)(batches), "set_id long, size int, parts array<int>, grams array<long>").dropDuplicates(["set_id"])
-    a = sets.select(*(F.col(c).alias(f"{c}_a") for c in sets.columns))
-    b = sets.select(*(F.col(c).alias(f"{c}_b") for c in sets.columns))
-    needed = F.lit(percent) * (F.col("size_a") + F.col("size_b"))
-    most = F.expr("aggregate(zip_with(parts_a, parts_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)")
-    return (
-        pairs.join(a, pairs.a == F.col("set_id_a"))
-        .join(b, F.col("b") == F.col("set_id_b"))
-        .where(most * (100 + percent) >= needed)
-        .where(F.size(F.array_intersect("grams_a", "grams_b")) * (100 + percent) >= needed)
-        .select("a", "b")
-    )
+def _wanted(found: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``set_id``, the first column, passes the filter."""
+    for batch in batches:
+        yield batch.filter(pa.array(passes(found, batch.column(0).to_numpy().view(np.uint64))))
+
+
+def _close_enough(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs whose counts by hash range leave room for an overlap that links them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 1 << _RANGE_BITS) for c in ("ranges_a", "ranges_b"))
+            least = np.minimum(x, y)
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            # 255 stands for any larger count, which bounds nothing.
+            may = (least.sum(axis=1, dtype=np.int64) * (100 + percent) >= percent * sizes) | (least.max(axis=1, initial=0) == 255)
+            yield batch.select(["a", "b"]).filter(pa.array(may))
+
+    return run
+
+
+def _sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of set ids ``(a, b)`` with the columns of both sets, named by side."""
+    for side in "ab":
+        own = sets.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in sets.columns))
+        pairs = pairs.join(own, side)
+    return pairs
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids that link: those that pass the suffix filter, compared on their whole sets."""
+    context = texts.sparkSession.sparkContext
+
+    def ids_in(some: DataFrame):
+        return context.broadcast(bit_filter(some.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id"))
+
+    near = ids_in(pairs)
+    counted = sets.where("size > 0").select("set_id", "size", "ranges")
+    counted = counted.mapInArrow(lambda batches: _wanted(near.value, batches), counted.schema).dropDuplicates(["set_id"])
+    likely = stored(_sides(pairs, counted).mapInArrow(_close_enough(percent), "a long, b long"), "likely-pairs")
+
+    wanted = ids_in(likely)
+    whole = texts.mapInArrow(lambda batches: _whole_sets(words, wanted.value)(batches), "set_id long, size int, grams array<long>").dropDuplicates(["set_id"])
+    both = F.size(F.array_intersect("grams_a", "grams_b"))
+    return _sides(likely, whole).where(both * (100 + percent) >= F.lit(percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def _may_link(percent: int) -> str:
@@ -192,7 +230,7 @@ def ngram_groups(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = rows.select("text")
     id_type = rows.schema["id"].dataType.simpleString()
-    first = stored(rows.mapInArrow(_sets_and_counts(words), f"id {id_type}, size long, set_id long, counts array<long>"), "shingle-sets")
+    first = stored(rows.mapInArrow(_sets_and_counts(words), f"id {id_type}, size long, set_id long, ranges binary, counts array<long>"), "shingle-sets")
     sets = first.where("counts is null").drop("counts")
 
     counted = first.where("counts is not null").select(F.posexplode("counts").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toArrow()
@@ -205,12 +243,12 @@ def ngram_groups(
     shared = stored(entries.join(twice, "gram").distinct(), "shared-prefixes")
 
     tried = stored(_hub_pairs(shared, percent), "hub-pairs")
-    links = stored(_verified(tried, texts, words, percent), "hub-links")
+    links = stored(_verified(tried, sets, texts, words, percent), "hub-links")
     rest = _other_pairs(shared, components(links), percent).join(tried, ["a", "b"], "left_anti")
-    more = _verified(stored(rest, "other-pairs"), texts, words, percent)
+    more = _verified(stored(rest, "other-pairs"), sets, texts, words, percent)
     groups = components(links.union(more))
 
-    rooted = sets.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+    rooted = sets.drop("ranges").join(groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = rooted.where("size > 0").groupBy("root").agg(F.min("id").alias("lowest"))
     return rooted.join(lowest, "root", "left").select(
         F.col("id").alias(id_col),

@@ -13,12 +13,21 @@ import pyarrow as pa
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
+# Texts whose words are held in memory at a time.
+_AT_ONCE = 500
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, ascending; an empty array without words or text.
 
     Words are runs of characters other than the space and U+0009 to U+000D, with
     A to Z lower-cased.  A text of fewer than ``words`` words is one shingle.
     """
+    for start in range(0, len(texts), _AT_ONCE):
+        yield from _sets(texts.slice(start, _AT_ONCE), words)
+
+
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     split = [t.lower().split() if t else [] for t in texts.cast(pa.binary()).to_pylist()]
     ends = np.cumsum([len(w) for w in split], dtype=np.int64)
     flat = np.empty(int(ends[-1]) if len(ends) else 0, dtype=object)
