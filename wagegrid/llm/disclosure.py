@@ -133,12 +133,7 @@ def revealing_words(
     meetings = places.groupBy("value", "word").agg(F.count("*").alias("met")).where(F.col("met") >= fewest_meetings)
     meetings = stored(meetings, "meetings")
     seen = near.select("value", "surroundings").distinct().groupBy("value").agg(F.count("*").alias("seen"))
-    used = (
-        docs.select(F.explode(_words(text)).alias("word"))
-        .join(meetings.select("word").distinct(), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count("*").alias("used"))
-    )
+    used = docs.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("used"))
     total = docs.agg(F.count("*").alias("total"))
     # PMI(value, word) / -log p(value) = 1 + log p(value | word) / log(total / seen).
     given = F.least(F.lit(1.0), F.col("met") / F.col("used"))
