@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ def held_out(id_column: str, parts: int, part: int) -> Column:
     return F.coalesce(digest % parts == part, F.lit(False))
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that hold much more than the rows themselves."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def bit_filter(ids: DataFrame, column: str, bits: int = 26) -> np.ndarray:
     """A one-hash Bloom filter of 64-bit ids: ``2 ** bits`` bits, whatever the number of ids.
 

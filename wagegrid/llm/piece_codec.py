@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wagegrid.llm.common import read_corpus
+from wagegrid.llm.common import in_parts, read_corpus
 from wagegrid.llm.pieces import MARKED_WORD, Pieces, load_pieces, tokenizer_path
 from wagegrid.session import ship_package
 
 # What an unknown character scores below the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 def encode_words(words: Iterable[str], pieces: Pieces) -> dict[str, list[int]]:
@@ -87,7 +87,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
         strings, known = piece_bytes(pieces), {}
-        for batch in batches:
+        for batch in in_parts(batches):
             split = [MARKED_WORD.findall(" " + t) if t else [] for t in batch.column(place).to_pylist()]
             if len(known) > _REMEMBERED:
                 known = {}
