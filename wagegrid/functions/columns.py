@@ -62,8 +62,13 @@ def date_range_filter(df_columns: list[str], begin, end) -> Column:
 
 
 def name_key(c: Column | str) -> Column:
-    """Name compared without case or spacing: trimmed, inner blanks collapsed, lower-cased."""
-    return F.lower(F.regexp_replace(trim_blanks(c), r"\s+", " "))
+    """Name compared without case or spacing: trimmed, inner white space collapsed, case folded.
+
+    White space is any of Unicode's.  Upper case first makes ``ß`` and ``SS`` equal, the
+    replacement ``ẞ`` as well; it also keeps Spark from reducing both case changes to one.
+    """
+    spaced = F.regexp_replace(_col(c), r"(?U)\s+", " ")
+    return F.lower(F.replace(F.upper(F.btrim(spaced)), F.lit("ẞ"), F.lit("SS")))
 
 
 def price_hours(hours: Column | str, rate: Column | str, policy: Policy = CODED) -> Column:

@@ -31,7 +31,7 @@ from wagegrid.session import ship_package
 # Payload rejection reasons, in check order.
 PAYLOAD_REASONS = ("MISSING_VALUE", "MALFORMED_PAYLOAD", "EMPTY_PAYLOAD")
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _INT_MAX = 2**31 - 1
 
 
@@ -58,8 +58,18 @@ def _missing(e: Column) -> Column:
 
 def _checked_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with their parsed ``elems`` and payload-level ``reject_reason``."""
-    n = F.json_array_length("payload")
-    parsed = F.transform(F.from_json("payload", "array<string>"), _element_fields)
+    # Read strictly, as the only element of an array: text after the payload then makes it invalid.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    alone = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    values = F.when(alone, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
+    n = F.when(values.isNotNull(), F.size(values))
+    # An element that is no object has neither value, even if it is a string that holds one.
+    objects = F.zip_with(
+        F.from_json("payload", "array<string>"),
+        F.transform(values, lambda v: F.schema_of_variant(v).startswith("OBJECT")),
+        lambda text, is_object: F.when(is_object, text),
+    )
+    parsed = F.transform(objects, _element_fields)
     reason = (
         F.when(F.col("payload").isNull(), F.lit("MISSING_VALUE"))
         .when(F.col("n").isNull(), F.lit("MALFORMED_PAYLOAD"))

@@ -119,10 +119,10 @@ def project_status(projects: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def timesheet(logs: DataFrame, employee_id: str, begin: dt.date, end: dt.date) -> DataFrame:
-    """One person's entries in ``[begin, end]``, all columns."""
+    """One person's entries in ``[begin, end]``, all columns of the time log."""
     return logs.filter(
         (F.col("employee_id") == employee_id) & date_range_filter(logs.columns, begin, end)
-    )
+    ).drop("work_month")
 
 
 def namesakes(employees: DataFrame) -> DataFrame:

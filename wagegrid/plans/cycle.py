@@ -49,7 +49,7 @@ def run_month_cycle(
         "ingest_validated",
     )
     flagged = TS.flag_requests(validated, policy)
-    logs_1 = ws.write_time_log(logs.unionByName(TS.new_log_rows(logs, flagged)), "work_logs_ingested")
+    logs_1 = ws.extend_time_log(logs, TS.new_log_rows(logs, flagged), "work_logs_ingested")
 
     # 2. Rate changes, in submission order, give the new staff snapshot.
     parsed = R.parse_rate_payloads(read_table(spark, tables_dir, "rate_payloads"))
@@ -71,7 +71,7 @@ def run_month_cycle(
         "close_outcomes",
     )
     bonus = PR.bonus_log_rows(logs_1, PR.bonus_entries(outcomes, pairs))
-    logs_2 = ws.write_time_log(logs_1.drop("work_month").unionByName(bonus), "work_logs")
+    logs_2 = ws.extend_time_log(logs_1, bonus, "work_logs")
     register = ws.write(PR.projects_after_close(projects, outcomes).drop("closed_on"), "projects")
 
     # 4. Payroll of the month on the final log and rates.

@@ -11,6 +11,7 @@ from wagegrid.operators import history as H
 from wagegrid.policy import CODED, STATED
 from wagegrid.sources.store import workspace
 from wagegrid.sources.tables import HISTORY_SCHEMA, SCHEMAS, read_table
+from wagegrid.streaming.runner import path_exists
 
 # Day of the standard "rate in force" report.
 AS_OF_DAY = dt.date(2024, 3, 31)
@@ -159,17 +160,20 @@ RATE_HISTORY_SEED_JOB_SQL = SEED_RATE_HISTORY_SQL
 
 
 def run_rate_history_capture_job(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, history_path: str | None = None
 ) -> dict[str, DataFrame]:
-    """Write one history row per distinct staff write to the run's history table.
+    """Append one history row per staff write that the history does not record yet.
 
-    Writes are taken once per ``change_id``, so a write delivered twice is
-    recorded once; the versions follow ``change_id`` order, so the same feed
-    always yields the same rows.
+    The history is the table at ``history_path``, which the first run creates, or else
+    one of this run's own.  A write delivered twice, in one run or in two, is
+    recorded once; the versions follow ``change_id`` order within a run.
     """
-    ws = workspace(spark, "rate_history_capture_job", out_dir)
-    captured = H.capture_history(read_table(spark, tables_dir, "employee_writes"), CODED)
-    return {"rate_history": ws.append(captured, "rate_history")}
+    path = history_path or workspace(spark, "rate_history_capture_job", out_dir).path("rate_history")
+    recorded = spark.createDataFrame([], HISTORY_SCHEMA)
+    if path_exists(spark, path):
+        recorded = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    H.uncaptured_history(recorded, read_table(spark, tables_dir, "employee_writes")).write.mode("append").parquet(path)
+    return {"rate_history": spark.read.schema(HISTORY_SCHEMA).parquet(path)}
 
 
 def rate_history_capture_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -224,7 +224,7 @@ FROM work_logs GROUP BY 1, 2 HAVING sum(work_hours) > 16
 
 
 def run_work_log_ingest_job(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, log_path: str | None = None
 ) -> dict[str, DataFrame]:
     """Validate and flag submissions; write accepted entries, the new time log and the quarantine.
 
@@ -233,6 +233,7 @@ def run_work_log_ingest_job(
     ``is_paid`` false; new ``log_id`` values continue after the largest stored
     one in ``request_id`` order) and ``rejected`` (refused submissions with
     their reason).  Accepted plus rejected equals the distinct request ids.
+    ``log_path`` names a time log partitioned by ``work_month`` to append the new rows to.
     """
     ws = workspace(spark, "work_log_ingest_job", out_dir)
     logs = read_table(spark, tables_dir, "work_logs")
@@ -241,7 +242,7 @@ def run_work_log_ingest_job(
     accepted = ws.write(TS.accepted_entries(flagged).drop("is_paid"), "accepted")
     rejected = ws.write(TS.rejected_requests(validated), "rejected")
     new_logs = TS.new_log_rows(logs, flagged)
-    time_log = ws.write_time_log(logs.unionByName(new_logs))
+    time_log = ws.extend_time_log(logs, new_logs, log_path=log_path)
     return {"accepted": accepted, "rejected": rejected, "work_logs": time_log}
 
 

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagegrid.sources.tables import SCHEMAS
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set for local sessions if missing."""
@@ -37,6 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _with_month(logs: DataFrame) -> DataFrame:
+    """A time log with its ``work_month``: the stored one, which prunes scans, or else computed."""
+    return logs if "work_month" in logs.columns else logs.withColumn("work_month", F.trunc("work_date", "month"))
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder of one job run; every output gets its own sub-folder."""
@@ -52,21 +59,24 @@ class Workspace:
         df.write.mode(mode).parquet(path)
         return df.sparkSession.read.parquet(path)
 
-    def write_time_log(self, df: DataFrame, name: str = "work_logs") -> DataFrame:
-        """Write a time log partitioned by ``work_month`` (first day of the work month).
+    def extend_time_log(self, logs: DataFrame, new: DataFrame, name: str = "work_logs", log_path: str | None = None) -> DataFrame:
+        """Write the ``new`` entries of a time log and return them together with the stored ``logs``.
 
-        Readers filtering on ``work_date`` also filter on ``work_month`` (see
-        ``date_range_filter``), so a month's report reads only that month's
-        folders.
+        Stored entries are not written again.  The new ones go to this run's folder, or
+        are appended to the log at ``log_path``.  They are partitioned by ``work_month``
+        (first day of the work month): readers filtering on ``work_date`` also
+        filter on it (see ``date_range_filter``), so a month's report reads only that
+        month's folders.
         """
+        columns = SCHEMAS["work_logs"].fieldNames()
+        kept = _with_month(logs)
         path = self.path(name)
-        (
-            df.withColumn("work_month", F.trunc("work_date", "month"))
-            .write.mode("errorifexists")
-            .partitionBy("work_month")
-            .parquet(path)
-        )
-        return df.sparkSession.read.parquet(path)
+        schema = _with_month(new.select(columns)).schema
+        _with_month(new.select(columns)).hint("rebalance", "work_month").write.partitionBy("work_month").parquet(path)
+        written = new.sparkSession.read.schema(schema).parquet(path)
+        if log_path:
+            written.write.mode("append").partitionBy("work_month").parquet(log_path)
+        return kept.select(*columns, "work_month").unionByName(written)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         return self.write(df, name, mode="append")

@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 
 from wagegrid.sources.tables import SCHEMAS, read_table
 
-# Period checks in order; raise_error stops the query with the reason.
+# Period checks in order; raise_error stops the query with the reason.  They stand in a one-row
+# branch of their own, which runs even when no log row lies in the period.
 _PERIOD_CHECK = """
   CASE WHEN month_begin IS NULL OR month_end IS NULL THEN raise_error('MISSING_VALUE')
        WHEN month(month_begin) <> month(month_end) THEN raise_error('MONTH_MISMATCH')
@@ -36,13 +37,15 @@ RETURN
     SELECT employee_id, CAST(sum(work_hours) AS BIGINT) AS worked_hours
     FROM work_logs
     WHERE work_date BETWEEN month_begin AND month_end
-      AND NOT required_review AND NOT is_paid AND {_PERIOD_CHECK}
+      AND NOT required_review AND NOT is_paid
     GROUP BY employee_id)
   SELECT h.employee_id, h.worked_hours,
          CAST(CAST(least(h.worked_hours, 160) * e.rate AS DECIMAL(24,2))
               + CAST(greatest(h.worked_hours - 160, 0) * e.rate AS DECIMAL(22,0)) * 1.25
               AS DECIMAL(14,2))
   FROM hours h LEFT JOIN employees e ON e.employee_id = h.employee_id
+  UNION ALL
+  SELECT CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DECIMAL(14,2)) WHERE NOT ({_PERIOD_CHECK})
 """
 
 MONTH_REVIEW_WARNINGS = f"""
@@ -52,11 +55,13 @@ RETURN
   WITH people AS (
     SELECT DISTINCT employee_id FROM work_logs
     WHERE work_date BETWEEN month_begin AND month_end
-      AND required_review AND NOT is_paid AND {_PERIOD_CHECK})
+      AND required_review AND NOT is_paid)
   SELECT p.employee_id, e.name,
          concat('Warning! Employee with id = ', p.employee_id, ', name = ', coalesce(e.name, 'NULL'),
                 ' hours must be reviewed!')
   FROM people p LEFT JOIN employees e ON e.employee_id = p.employee_id
+  UNION ALL
+  SELECT CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS STRING) WHERE NOT ({_PERIOD_CHECK})
 """
 
 # The existence check is a second UNION ALL branch: both branches always run,
