@@ -12,7 +12,7 @@ from tests.conftest import tables
 from wagegrid import sql
 from wagegrid.operators import rates as R
 from wagegrid.operators import reports as RE
-from wagegrid.plans import cycle, history, projects, timesheets
+from wagegrid.plans import cycle, history, payroll, projects, rates, timesheets
 from wagegrid.sources.tables import SCHEMAS, read_table
 
 
@@ -59,6 +59,26 @@ def test_staff_writes_are_recorded_once_over_two_runs(spark, company):
     assert history.run_rate_history_capture_job(spark, company, history_path=path)["rate_history"].count() == first
 
 
+def test_rate_changes_are_recorded_once_over_two_runs(spark, company):
+    path = f"{company}/changes"
+    first = rates.run_rate_change_job(spark, company, history_path=path)["rate_history"]
+    applied = first.count()
+    assert 0 < applied == first.select("batch_id", "pos").distinct().count()
+    assert rates.run_rate_change_job(spark, company, history_path=path)["rate_history"].count() == applied
+
+
+def test_a_merged_staff_feed_appends_nothing_more(spark, company):
+    path = f"{company}/recorded"
+    history.run_rate_history_capture_job(spark, company, history_path=path)
+    assert history.merge_employee_changes_job(spark, company).count() == spark.read.parquet(path).count()
+    assert history.run_merge_employee_changes_job(spark, company, history_path=path)["appended"].count() == 0
+
+
+def test_requested_periods_prune_the_months_of_the_log(spark, company):
+    plan = payroll.payroll_for_periods(spark, company)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan and "work_month" in plan
+
+
 ONE = '{"employee_id": "4be1d6a0-93c2-4f57-a8e5-2c7d90f1b36e", "rate_change": 5}'
 
 

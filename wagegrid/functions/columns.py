@@ -52,6 +52,12 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def stored_month(df_columns: list[str]) -> Column:
+    """The month of ``work_date``: where the time log is stored by month, the column that
+    joins can prune whole folders by."""
+    return F.col("work_month") if "work_month" in df_columns else month_start("work_date")
+
+
 def date_range_filter(df_columns: list[str], begin, end) -> Column:
     """``work_date`` in ``[begin, end]``, plus the matching ``work_month`` range when the
     time log is stored partitioned by month, so whole months are pruned from the scan."""

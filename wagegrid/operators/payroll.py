@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagegrid.functions.columns import date_range_filter, month_start, overtime_pay, price_hours
+from wagegrid.functions.columns import date_range_filter, month_start, overtime_pay, price_hours, stored_month
 from wagegrid.policy import CODED, Policy
 
 # Reasons a requested pay period is refused, in the order they are checked.
@@ -215,6 +215,16 @@ def overtime_by_month(logs: DataFrame, employees: DataFrame, policy: Policy = CO
     )
 
 
+def _valid_months(periods: DataFrame) -> DataFrame:
+    """``period_id, month`` of the valid periods.
+
+    Each of them begins before it ends; Spark prunes the months of the time log only for
+    filters with such a plain comparison.
+    """
+    ordered = F.col("month_begin") <= F.col("month_end")
+    return check_pay_periods(periods).filter(F.col("valid") & ordered).select("period_id", F.col("month_begin").alias("month"))
+
+
 def payroll_for_periods(
     periods: DataFrame, logs: DataFrame, employees: DataFrame, policy: Policy = CODED
 ) -> DataFrame:
@@ -223,13 +233,11 @@ def payroll_for_periods(
     Hours are summed once per (month, person) for the requested months only,
     then fanned out to the periods; two periods of one month get the same rows.
     """
-    valid = check_pay_periods(periods).filter("valid").select(
-        "period_id", F.col("month_begin").alias("month")
-    )
+    valid = _valid_months(periods)
     months = valid.select("month").distinct()
     hours = (
         logs.filter(_payable(logs))
-        .withColumn("month", month_start("work_date"))
+        .withColumn("month", stored_month(logs.columns))
         .join(months, "month", "left_semi")
         .groupBy("month", "employee_id")
         .agg(F.sum("work_hours").cast("bigint").alias("worked_hours"))
@@ -245,12 +253,10 @@ def payroll_for_periods(
 
 def warnings_for_periods(periods: DataFrame, logs: DataFrame, employees: DataFrame) -> DataFrame:
     """``period_id, id, name, message``: the review warnings of every valid period."""
-    valid = check_pay_periods(periods).filter("valid").select(
-        "period_id", F.col("month_begin").alias("month")
-    )
+    valid = _valid_months(periods)
     people = (
         logs.filter(_flagged_unpaid(logs))
-        .withColumn("month", month_start("work_date"))
+        .withColumn("month", stored_month(logs.columns))
         .join(valid.select("month").distinct(), "month", "left_semi")
         .groupBy("month", "employee_id")
         .agg(F.sum("work_hours").cast("bigint").alias("flagged_hours"))
@@ -268,6 +274,35 @@ def warnings_for_periods(periods: DataFrame, logs: DataFrame, employees: DataFra
     )
 
 
+def project_labour_cost(logs: DataFrame, employees: DataFrame, policy: Policy = CODED) -> DataFrame:
+    """``project_id, month, hours, people, cost, unpriced_hours``: what each project cost in pay.
+
+    A person's pay for a month, overtime included, is shared over their projects by hours.
+    Entries awaiting review do not count; paid ones do.  People without a rate
+    add hours but no cost.
+    """
+    pairs = (
+        logs.filter(~F.col("required_review"))
+        .groupBy(month_start("work_date").alias("month"), "employee_id", "project_id")
+        .agg(F.sum("work_hours").cast("bigint").alias("hours"))
+    )
+    totals = pairs.groupBy("month", "employee_id").agg(F.sum("hours").alias("all_hours"))
+    paid = totals.join(_rates(employees), "employee_id", "left").select(
+        "month", "employee_id", "all_hours", price_hours("all_hours", "rate", policy).cast("double").alias("pay")
+    )
+    share = F.when(F.col("all_hours") != 0, F.col("pay") * F.col("hours") / F.col("all_hours"))
+    return (
+        pairs.join(paid, ["month", "employee_id"])
+        .groupBy("project_id", "month")
+        .agg(
+            F.sum("hours").cast("bigint").alias("hours"),
+            F.count(F.lit(1)).alias("people"),
+            F.coalesce(F.sum(share), F.lit(0.0)).alias("cost"),
+            F.sum(F.when(F.col("pay").isNull(), F.col("hours")).otherwise(0)).cast("bigint").alias("unpriced_hours"),
+        )
+    )
+
+
 def unpaid_hours_backlog(logs: DataFrame) -> DataFrame:
     """``employee_id, unpaid_hours, months, oldest``: hours payroll has yet to settle."""
     return (

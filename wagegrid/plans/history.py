@@ -252,9 +252,16 @@ def run_merge_employee_changes_job(
     appended = ws.write(H.uncaptured_history(existing, writes), "appended")
     appended.write.mode("append").parquet(history_path)
     history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    if not H.uncaptured_history(history, writes).isEmpty():
+        raise RuntimeError(f"staff writes are missing in the history at {history_path}")
     return {"employees": merged, "appended": appended, "rate_history": history}
 
 
+def merge_employee_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the merge job and return the history rows it appended."""
+    return run_merge_employee_changes_job(spark, tables_dir)["appended"]
+
+
 def merge_employee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the merge job and return the written staff snapshot."""
     return run_merge_employee_changes_job(spark, tables_dir)["employees"]

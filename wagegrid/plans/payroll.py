@@ -266,3 +266,23 @@ def payroll_at_history_rates(
     employees = read_table(spark, tables_dir, "employees")
     timeline = rate_timeline(read_table(spark, tables_dir, "rate_history"))
     return P.payroll_at_history_rates(logs, employees, timeline, begin, end, CODED)
+
+
+def project_labour_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each project cost in pay per month, everyone's pay shared over their projects."""
+    return P.project_labour_cost(read_table(spark, tables_dir, "work_logs"), read_table(spark, tables_dir, "employees"))
+
+
+PROJECT_LABOUR_COST_SQL = """
+WITH p AS (
+  SELECT date_trunc('month', work_date)::DATE AS month, employee_id, project_id, sum(work_hours) AS hours
+  FROM work_logs WHERE NOT required_review GROUP BY ALL),
+t AS (
+  SELECT p.*, e.rate, sum(hours) OVER (PARTITION BY month, employee_id) AS h
+  FROM p LEFT JOIN employees e USING (employee_id)),
+c AS (
+  SELECT *, (least(h, 160) * rate + greatest(h - 160, 0) * rate * 1.25)::DOUBLE * hours / nullif(h, 0) AS share FROM t)
+SELECT project_id, month, sum(hours)::BIGINT AS hours, count(*) AS people, coalesce(sum(share), 0) AS cost,
+       sum(CASE WHEN rate IS NULL THEN hours ELSE 0 END)::BIGINT AS unpriced_hours
+FROM c GROUP BY project_id, month
+"""
