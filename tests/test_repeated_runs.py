@@ -74,6 +74,24 @@ def test_a_merged_staff_feed_appends_nothing_more(spark, company):
     assert history.run_merge_employee_changes_job(spark, company, history_path=path)["appended"].count() == 0
 
 
+def test_a_late_staff_write_does_not_replace_a_newer_one(spark, company):
+    feed, path = f"{company}/employee_writes.parquet", f"{company}/late-history"
+    person = read_table(spark, company, "employees").first()["employee_id"]
+    columns = SCHEMAS["employee_writes"]
+
+    def deliver(change, rate):
+        spark.createDataFrame([(change, person, "UPDATE", f"name {rate}", rate, None)], columns).write.mode("overwrite").parquet(feed)
+
+    deliver(10, 1000)
+    first = history.run_merge_employee_changes_job(spark, company)
+    first["rate_history"].write.parquet(path)
+    first["employees"].drop("source").write.parquet(f"{company}/staff")
+    deliver(5, 700)
+    second = history.run_merge_employee_changes_job(spark, company, staff_path=f"{company}/staff", history_path=path)
+    assert second["employees"].where(F.col("employee_id") == person).first()["rate"] == 1000
+    assert second["rate_history"].count() == 2
+
+
 def test_requested_periods_prune_the_months_of_the_log(spark, company):
     plan = payroll.payroll_for_periods(spark, company)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan and "work_month" in plan

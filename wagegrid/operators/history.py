@@ -81,6 +81,13 @@ def capture_history(writes: DataFrame, policy: Policy = CODED) -> DataFrame:
     )
 
 
+def latest_writes(existing: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes that are no older than the newest one ``existing`` records for their employee."""
+    newest = existing.groupBy("employee_id").agg(F.max("change_id").alias("newest"))
+    joined = writes.join(newest, "employee_id", "left")
+    return joined.where(F.col("newest").isNull() | (F.col("change_id") >= F.col("newest"))).select(writes.columns)
+
+
 def uncaptured_history(existing: DataFrame, writes: DataFrame) -> DataFrame:
     """History rows for the writes that ``existing`` does not yet record.
 

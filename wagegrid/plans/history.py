@@ -233,7 +233,8 @@ def run_merge_employee_changes_job(
     ``appended``, the history rows this run added; ``rate_history``, the
     whole history after the append.
 
-    The latest write per person wins by ``change_id`` and writes already in
+    The latest write per person wins by ``change_id``, also over later runs: one that
+    arrives after a newer one only enters the history.  Writes already in
     the history are not recorded again, so rerunning on the written snapshot
     and history with the same feed leaves both as they were.
     """
@@ -243,12 +244,12 @@ def run_merge_employee_changes_job(
     else:
         employees = read_table(spark, tables_dir, "employees")
     writes = read_table(spark, tables_dir, "employee_writes")
-    merged = ws.write(H.merge_employee_changes(employees, writes), "employees")
     if history_path:
         existing = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
     else:
         history_path = ws.path("rate_history")
         existing = spark.createDataFrame([], HISTORY_SCHEMA)
+    merged = ws.write(H.merge_employee_changes(employees, H.latest_writes(existing, writes)), "employees")
     appended = ws.write(H.uncaptured_history(existing, writes), "appended")
     appended.write.mode("append").parquet(history_path)
     history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
