@@ -1,11 +1,12 @@
-"""Removing personal data from texts, and the words near it that give it away.
+"""Removing personal data from texts, and the words that give it away.
 
 Patterns find the protected values: e-mail addresses, IP addresses, payment cards and phone
-numbers.  A word next to a protected value may reveal it as well, such as a rare surname
-beside an address.  How much it reveals is measured on the whole corpus: the
+numbers.  A word in the same documents as a protected value may reveal it as well, such as a rare
+surname and an address.  How much it reveals is measured on the whole corpus: the
 pointwise mutual information of word and value, as a share of the value's own information
 content.  0 means that the word says nothing, 1 that it occurs with this value only.  Values
-become a tag of their kind; words above the threshold are removed.
+become a tag of their kind; words above the threshold are removed wherever they stand, also from
+documents without the value.
 """
 
 from __future__ import annotations
@@ -20,10 +21,8 @@ from wagegrid.llm.common import read_corpus, stored
 
 # The share of a value's information that a word may give away.
 MOST_DISCLOSED = 0.9
-# Different surroundings in which word and value have to meet before it counts.
+# Documents in which word and value have to meet before it counts.
 FEWEST_MEETINGS = 3
-# Characters on either side of a value in which words count as next to it.
-REACH = 64
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # Kinds in the order in which they stand at equal starts.  Possessive quantifiers match what
@@ -92,61 +91,55 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.char_length(text).alias("size"))
 
 
-def _words(text: Column) -> Column:
-    """Distinct lower-case words of a text, found as the words near a value are."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.concat(F.lit(" "), text, F.lit(" "))), F.lit(_WORD), F.lit(0)))
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
 
-def _near_words(values: DataFrame) -> DataFrame:
-    """The words around each protected value, with their places in the text.
+def _words(text: Column) -> Column:
+    """Distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(_padded(text), F.lit(_WORD), F.lit(0)), F.lower))
 
-    ``surroundings`` stands for the text on both sides, so that copies of a passage count once.
-    """
 
-    def words(side: str, first: Column) -> Column:
-        found = _spans(F.col(side), len(PATTERNS), _WORD, lambda _: F.lit(True))
-        place = lambda s: F.struct((s["start"] + first).alias("start"), (s["end"] + first).alias("end"), F.lower(s["value"]).alias("word"))
-        return F.transform(found, place)
+def _word_spans(text: Column, words: Column) -> Column:
+    """Every place in ``text`` of one of the lower-case ``words``."""
+    found = _spans(_padded(text), len(PATTERNS), _WORD, lambda word: F.array_contains(words, F.lower(word)))
+    moved = lambda s: F.struct((s["start"] - 1).alias("start"), s["kind"].alias("kind"), (s["end"] - 1).alias("end"), s["value"].alias("value"))
+    return F.transform(found, moved)
 
-    near = F.concat(words("before", F.col("first")), words("after", F.col("end")))
-    return values.select("key", "value", F.xxhash64("before", "after").alias("surroundings"), F.inline(near))
 
+def revealing_words(docs: DataFrame, text_col: str = "text", most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
+    """``word``: the lower-case words that give a protected value away.
 
-def revealing_words(
-    docs: DataFrame, text_col: str = "text", most_disclosed: float = MOST_DISCLOSED, fewest_meetings: int = FEWEST_MEETINGS
-) -> DataFrame:
-    """``key`` of a text, and ``terms``: the words in it that give a protected value away."""
+    All numbers count documents, copies included.  Values in the same documents have the same
+    numbers with every word, and so have words; each such class is compared once.
+    """
     text = F.col(text_col)
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    first = F.greatest(F.col("span.start") + 1 - REACH, F.lit(0))
-    values = docs.select(text, F.explode(protected_spans(text)).alias("span")).select(
-        _text_key(text).alias("key"),
-        F.xxhash64(F.lower("span.value")).alias("value"),
-        F.col("span.end").alias("end"),
-        (first - 1).alias("first"),
-        F.substr(padded, first + 1, F.col("span.start") + 1 - first).alias("before"),
-        F.substr(padded, F.col("span.end") + 2, F.lit(REACH)).alias("after"),
-    )
-    near = stored(_near_words(values), "near-words")
-
-    places = near.select("value", "word", "surroundings").distinct()
-    meetings = places.groupBy("value", "word").agg(F.count("*").alias("met")).where(F.col("met") >= fewest_meetings)
-    meetings = stored(meetings, "meetings")
-    seen = near.select("value", "surroundings").distinct().groupBy("value").agg(F.count("*").alias("seen"))
+    values = F.array_distinct(F.transform(protected_spans(text), lambda s: F.xxhash64(F.lower(s["value"]))))
+    holders = docs.select(_text_key(text).alias("key"), values.alias("values"), _words(text).alias("words")).where(F.size("values") > 0)
+    holders = holders.groupBy("key").agg(F.first("values").alias("values"), F.first("words").alias("words"), F.count("*").alias("copies"))
+    holders = stored(holders, "private-documents")
+    same_documents = F.bit_xor("key.hash")
+
+    values = holders.select("key", "copies", F.explode("values").alias("value"))
+    seen = stored(values.groupBy("value").agg(F.sum("copies").alias("seen"), same_documents.alias("seen_in")), "private-values")
+    sizes = docs.agg(F.count("*").alias("total")).crossJoin(seen.agg(F.max("seen").alias("most_seen")))
+    sizes = F.broadcast(stored(sizes, "corpus-size"))
+
+    words = holders.select("key", F.explode("words").alias("word"))
     used = docs.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("used"))
-    total = docs.agg(F.count("*").alias("total"))
+    # A word in more documents than this is above the threshold for no value.
+    most_used = F.col("most_seen") * F.pow("total", F.lit(1 - most_disclosed))
+    rare = words.groupBy("word").agg(same_documents.alias("used_in")).join(used, "word").crossJoin(sizes)
+    rare = stored(rare.where(F.col("used") <= most_used).select("word", "used", "used_in"), "rare-words")
+
+    value_classes = values.join(seen, "value").select("key", "copies", "seen", "seen_in").distinct()
+    word_classes = words.join(rare, "word").select("key", "used", "used_in").distinct()
+    met = value_classes.join(word_classes, "key").groupBy("seen", "seen_in", "used", "used_in").agg(F.sum("copies").alias("met"))
     # PMI(value, word) / -log p(value) = 1 + log p(value | word) / log(total / seen).
-    given = F.least(F.lit(1.0), F.col("met") / F.col("used"))
+    given = F.col("met") / F.col("used")
     disclosed = 1 + F.try_divide(F.log2(given), F.log2(F.col("total") / F.col("seen")))
-    revealing = (
-        meetings.join(seen, "value")
-        .join(used, "word")
-        .crossJoin(F.broadcast(total))
-        .where((F.col("total") > F.col("seen")) & (disclosed >= most_disclosed))
-        .select("value", "word")
-    )
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end", F.col("word").alias("value"))
-    return near.join(revealing, ["value", "word"]).groupBy("key").agg(F.collect_set(span).alias("terms"))
+    revealing = met.crossJoin(sizes).where((F.col("met") >= FEWEST_MEETINGS) & (disclosed >= most_disclosed)).select("used", "used_in").distinct()
+    return rare.join(revealing, ["used", "used_in"]).select("word")
 
 
 def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -155,10 +148,13 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Null and empty texts have none.  A column named ``private`` is replaced; all others and
     repeated rows stay as they are.
     """
-    terms = stored(revealing_words(docs, text_col), "revealing-words").select(F.col("key").alias("terms_key"), "terms")
-    joined = docs.drop("private").join(terms, _text_key(F.col(text_col)) == F.col("terms_key"), "left")
-    spans = F.array_sort(F.concat(protected_spans(F.col(text_col)), F.coalesce("terms", F.array().cast(_SPAN))))
-    return joined.withColumn("private", spans).drop("terms_key", "terms")
+    text = F.col(text_col)
+    revealing = stored(revealing_words(docs, text_col), "revealing-words")
+    terms = docs.select(_text_key(text).alias("terms_key"), F.explode(_words(text)).alias("word")).join(revealing, "word")
+    terms = stored(terms.groupBy("terms_key").agg(F.collect_set("word").alias("terms")), "words-to-remove")
+    joined = docs.drop("private").join(terms, _text_key(text) == F.col("terms_key"), "left")
+    places = F.when(F.col("terms").isNotNull(), _word_spans(text, F.col("terms"))).otherwise(F.array().cast(_SPAN))
+    return joined.withColumn("private", F.array_sort(F.concat(protected_spans(text), places))).drop("terms_key", "terms")
 
 
 def redacted(text: Column, spans: Column) -> Column:
