@@ -22,3 +22,13 @@ def test_a_revealing_word_is_removed_wherever_it_stands(spark):
     near = [f"{PROSE * n}Quillfeather {address} {PROSE * 3}and QUILLFEATHER back" for n in range(1, 5)]
     expected = [f"{PROSE * n} [EMAIL] {PROSE * 3}and  back" for n in range(1, 5)]
     assert cleaned(spark, [*near, f"{PROSE}Quillfeather"]) == [*expected, f"{PROSE}"]
+
+
+def test_copies_do_not_hide_a_revealing_word(spark):
+    texts = [f"{PROSE * n}Quillfeather q.quill@mail.example.org" for n in range(1, 4) for _ in range(20)]
+    assert cleaned(spark, texts) == [t.replace("Quillfeather q.quill@mail.example.org", " [EMAIL]") for t in texts]
+
+
+def test_a_value_that_occurs_once_is_protected_too(spark):
+    found = cleaned(spark, [f"{PROSE}Quillfeather q.quill@mail.example.org", f"{PROSE}Inkwell"])
+    assert found == [f"{PROSE} [EMAIL]", f"{PROSE}Inkwell"]

@@ -21,8 +21,9 @@ from wagegrid.llm.common import read_corpus, stored
 
 # The share of a value's information that a word may give away.
 MOST_DISCLOSED = 0.9
-# Documents in which word and value have to meet before it counts.
-FEWEST_MEETINGS = 3
+# How many documents the assumption weighs that a word says nothing about a value.  It keeps a
+# share measured on few documents from being taken at its face value.
+DOUBT = 1
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # Kinds in the order in which they stand at equal starts.  Possessive quantifiers match what
@@ -128,7 +129,7 @@ def revealing_words(docs: DataFrame, text_col: str = "text", most_disclosed: flo
     words = holders.select("key", F.explode("words").alias("word"))
     used = docs.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("used"))
     # A word in more documents than this is above the threshold for no value.
-    most_used = F.col("most_seen") * F.pow("total", F.lit(1 - most_disclosed))
+    most_used = (F.col("most_seen") + DOUBT) * F.pow("total", F.lit(1 - most_disclosed))
     rare = words.groupBy("word").agg(same_documents.alias("used_in")).join(used, "word").crossJoin(sizes)
     rare = stored(rare.where(F.col("used") <= most_used).select("word", "used", "used_in"), "rare-words")
 
@@ -136,9 +137,9 @@ def revealing_words(docs: DataFrame, text_col: str = "text", most_disclosed: flo
     word_classes = words.join(rare, "word").select("key", "used", "used_in").distinct()
     met = value_classes.join(word_classes, "key").groupBy("seen", "seen_in", "used", "used_in").agg(F.sum("copies").alias("met"))
     # PMI(value, word) / -log p(value) = 1 + log p(value | word) / log(total / seen).
-    given = F.col("met") / F.col("used")
+    given = (F.col("met") + DOUBT * F.col("seen") / F.col("total")) / (F.col("used") + DOUBT)
     disclosed = 1 + F.try_divide(F.log2(given), F.log2(F.col("total") / F.col("seen")))
-    revealing = met.crossJoin(sizes).where((F.col("met") >= FEWEST_MEETINGS) & (disclosed >= most_disclosed)).select("used", "used_in").distinct()
+    revealing = met.crossJoin(sizes).where(disclosed >= most_disclosed).select("used", "used_in").distinct()
     return rare.join(revealing, ["used", "used_in"]).select("word")
 
 
@@ -150,7 +151,9 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.col(text_col)
     revealing = stored(revealing_words(docs, text_col), "revealing-words")
-    terms = docs.select(_text_key(text).alias("terms_key"), F.explode(_words(text)).alias("word")).join(revealing, "word")
+    # The key is taken before the words are spread, once for each text and not for each word.
+    keyed = docs.select(_text_key(text).alias("terms_key"), text.alias("text"))
+    terms = keyed.select("terms_key", F.explode(_words(F.col("text"))).alias("word")).join(revealing, "word")
     terms = stored(terms.groupBy("terms_key").agg(F.collect_set("word").alias("terms")), "words-to-remove")
     joined = docs.drop("private").join(terms, _text_key(text) == F.col("terms_key"), "left")
     places = F.when(F.col("terms").isNotNull(), _word_spans(text, F.col("terms"))).otherwise(F.array().cast(_SPAN))
