@@ -77,3 +77,19 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     ]
     assert {r["id"] for r in found.collect() if r["licence"] is None} == {6, 7, 10}
     assert scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_similar_notices_are_told_apart(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    notices = {
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.", "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "GPL-2.0": free.format("General Public License", 2), "GPL-3.0": free.format("General Public License", 3),
+        "LGPL-2.1": free.format("Lesser General Public License", 2.1), "LGPL-3.0": free.format("Lesser General Public License", 3),
+        "AGPL-3.0": free.format("Affero General Public License", 3), "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or\n * promote products derived from this software.",
+        "ISC": "Released under the ISC License.", "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "Licensed under CC0 1.0.", "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    }
+    files = spark.createDataFrame([(name, f"{name}/x.py", text) for name, text in notices.items()], "name string, path string, text string")
+    assert {r["name"]: r["licence"] for r in scan_licences(files).collect()} == {name: name for name in notices}

@@ -28,9 +28,12 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
+    "BSD-2-Clause": [
+        "Released under the 2-Clause BSD License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ],
     "BSD-3-Clause": [
         "Released under the 3-Clause BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -51,7 +54,49 @@ TEMPLATES = {
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal Public Domain Dedication.",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "made available under the terms of the Eclipse Public License 2.0",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
+# Licences that start like another one: that one, words of the clause they add, and their name.
+ADDED_CLAUSES = [("BSD-2-Clause", b"endorse or promote products", "BSD-3-Clause")]
 LEAST_COSINE = 0.8
 # Names of files that license their whole directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.(txt|md))?$"
@@ -97,6 +142,9 @@ class Notices:
                     cosine = round(sum(v * vector.get(t, 0.0) for t, v in own.items()), 9)
                     if cosine >= least and cosine > found[0]:
                         found = (cosine, name)
+        for shorter, clause, longer in ADDED_CLAUSES:
+            if found[1] == shorter and clause in b" ".join(_terms(text)):
+                found = (found[0], longer)
         return (found[1], found[0]) if found[1] else (None, None)
 
 
