@@ -14,7 +14,7 @@ from tests.llm import references as R
 from tests.llm.samples import documents, empty_documents
 from wagegrid.llm import decontamination, disclosure, lattice_lm, ngram_join, piece_codec, quality_rules, token_counts, toxicity
 from wagegrid.llm.common import held_out, read_corpus, stored
-from wagegrid.llm.pieces import load_pieces, tokenizer_path
+from wagegrid.llm.pieces import MARKED_WORD, load_pieces, tokenizer_path
 
 MODEL = tokenizer_path("piece_bpe_32k.model")
 
@@ -104,6 +104,27 @@ def test_pieces_score_best():
         assert sum(pieces.scores[names[i]] for i in ids) == pytest.approx(best(word))
 
 
+def test_pieces_of_whole_texts_equal_a_plain_search(rows):
+    """Every start of the last piece is tried, and each word is encoded on its own."""
+    pieces = load_pieces(MODEL)
+    unknown = min(pieces.scores.values()) - 10
+
+    def plain(word):
+        best, path = [0.0], [[]]
+        for end in range(1, len(word) + 1):
+            options = [(best[k] + pieces.scores[word[k:end]], -k) for k in range(max(0, end - 20), end) if word[k:end] in pieces.scores]
+            if word[end - 1] not in pieces.scores:
+                options.append((best[end - 1] + unknown, 1 - end))
+            score, start = max(options)
+            best.append(score)
+            path.append([*path[-start], word[-start:end]])
+        return [i for p in path[-1] for i in ([pieces.ids[p]] if p in pieces.ids else [pieces.byte_ids[b] for b in p.encode()])]
+
+    assert max(map(len, pieces.ids)) <= 20
+    words = {w for _, text in rows[:200] if text for w in MARKED_WORD.findall(" " + text) if len(w) < 200}
+    assert piece_codec.encode_words(words, pieces) == {word: plain(word) for word in words}
+
+
 def test_word_model_and_lattice_scores(docs, rows):
     marked = docs.select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
     expected = defaultdict(list)

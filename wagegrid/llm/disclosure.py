@@ -2,10 +2,15 @@
 
 Patterns find the protected values: e-mail addresses, IP addresses, payment cards and phone
 numbers.  A word in the same documents as a protected value may reveal it as well, such as a rare
-surname and an address.  How much it reveals is measured on the whole corpus: the
-pointwise mutual information of word and value, as a share of the value's own information
-content.  0 means that the word says nothing, 1 that it occurs with this value only.  Values
-become a tag of their kind; words above the threshold are removed wherever they stand, also from
+surname and an address.  How much it reveals is measured on the whole corpus, in bits: how
+uncertain the value still is to somebody who knows the word, and how much the word has told about it.
+
+Documents hold many rare words that have nothing to do with the value beside them.  So each
+document's evidence is shared among its rare words that meet the value as often or more often.  A surname that
+stands by an address in several documents keeps nearly all of it; ten rare words that met the address once
+get a tenth each, and so do ten that were copied together.
+
+Values become a tag of their kind; revealing words are removed wherever they stand, also from
 documents without the value.
 """
 
@@ -14,16 +19,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagegrid.llm.common import read_corpus, stored
 
-# The share of a value's information that a word may give away.
-MOST_DISCLOSED = 0.9
+# The uncertainty in bits that a word has to leave about every value: with two, one guess in four is right.
+FEWEST_LEFT = 2
+# A word that tells fewer bits than this reveals nothing.  A value in more than 1 of 16 documents is no secret.
+FEWEST_TOLD = 4
 # How many documents the assumption weighs that a word says nothing about a value.  It keeps a
 # share measured on few documents from being taken at its face value.
 DOUBT = 1
+# Fixed numbers of hash classes and of copies of a small table: they bound what is broadcast, and spread hot texts.
+_CLASSES = 1 << 20
+_SPREAD = 16
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # Kinds in the order in which they stand at equal starts.  Possessive quantifiers match what
@@ -108,7 +118,7 @@ def _word_spans(text: Column, words: Column) -> Column:
     return F.transform(found, moved)
 
 
-def revealing_words(docs: DataFrame, text_col: str = "text", most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
+def revealing_words(docs: DataFrame, text_col: str = "text", fewest_left: float = FEWEST_LEFT) -> DataFrame:
     """``word``: the lower-case words that give a protected value away.
 
     All numbers count documents, copies included.  Values in the same documents have the same
@@ -121,26 +131,38 @@ def revealing_words(docs: DataFrame, text_col: str = "text", most_disclosed: flo
     holders = stored(holders, "private-documents")
     same_documents = F.bit_xor("key.hash")
 
+    total = F.broadcast(docs.agg(F.count("*").alias("total")))
     values = holders.select("key", "copies", F.explode("values").alias("value"))
-    seen = stored(values.groupBy("value").agg(F.sum("copies").alias("seen"), same_documents.alias("seen_in")), "private-values")
-    sizes = docs.agg(F.count("*").alias("total")).crossJoin(seen.agg(F.max("seen").alias("most_seen")))
-    sizes = F.broadcast(stored(sizes, "corpus-size"))
+    seen = values.groupBy("value").agg(F.sum("copies").alias("seen"), same_documents.alias("seen_in"))
+    seen = stored(seen.crossJoin(total).where(F.col("seen") * 2**FEWEST_TOLD <= F.col("total")), "private-values")
+
+    def rare(most_seen: str) -> Column:
+        """Whether the word is in few enough documents to leave too little uncertainty."""
+        return F.col("used") + DOUBT <= F.col(most_seen) * 2**fewest_left
 
     words = holders.select("key", F.explode("words").alias("word"))
     used = docs.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(F.count("*").alias("used"))
-    # A word in more documents than this is above the threshold for no value.
-    most_used = (F.col("most_seen") + DOUBT) * F.pow("total", F.lit(1 - most_disclosed))
-    rare = words.groupBy("word").agg(same_documents.alias("used_in")).join(used, "word").crossJoin(sizes)
-    rare = stored(rare.where(F.col("used") <= most_used).select("word", "used", "used_in"), "rare-words")
+    known = words.groupBy("word").agg(same_documents.alias("used_in")).join(used, "word")
+    known = known.crossJoin(F.broadcast(seen.agg(F.max("seen").alias("most_seen"))))
+    known = stored(known.where(rare("most_seen")).select("word", "used", "used_in"), "rare-words")
+
+    value_classes = values.join(seen, "value").select("key", "copies", "total", "seen", "seen_in").distinct()
+    word_classes = words.join(known, "word").groupBy("key", "used", "used_in").agg(F.count("*").alias("size"))
+    meetings = stored(value_classes.join(word_classes, "key").where(rare("seen")), "meetings")
+    classes = ["total", "seen", "seen_in", "used", "used_in"]
+    met = meetings.groupBy(classes).agg(F.sum("copies").alias("met"))
+    # Of one document and value: the words that meet the value as often as this one, or more often.
+    rivals = F.sum("size").over(Window.partitionBy("key", "seen", "seen_in").orderBy(F.desc("met")))
+    shared = meetings.join(met, classes).withColumn("evidence", F.col("copies") / rivals)
+    given = F.sum("evidence") / (F.col("used") + DOUBT)
+    shared = shared.groupBy(classes).agg(given.alias("given"))
+    told = F.log2(F.col("given") * F.col("total") / F.col("seen"))
+    revealing = shared.where((-F.log2("given") <= fewest_left) & (told >= FEWEST_TOLD)).select("used", "used_in").distinct()
+    return known.join(revealing, ["used", "used_in"]).select("word")
 
-    value_classes = values.join(seen, "value").select("key", "copies", "seen", "seen_in").distinct()
-    word_classes = words.join(rare, "word").select("key", "used", "used_in").distinct()
-    met = value_classes.join(word_classes, "key").groupBy("seen", "seen_in", "used", "used_in").agg(F.sum("copies").alias("met"))
-    # PMI(value, word) / -log p(value) = 1 + log p(value | word) / log(total / seen).
-    given = (F.col("met") + DOUBT * F.col("seen") / F.col("total")) / (F.col("used") + DOUBT)
-    disclosed = 1 + F.try_divide(F.log2(given), F.log2(F.col("total") / F.col("seen")))
-    revealing = met.crossJoin(sizes).where(disclosed >= most_disclosed).select("used", "used_in").distinct()
-    return rare.join(revealing, ["used", "used_in"]).select("word")
+
+def _hash_class(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_CLASSES)).alias("class")
 
 
 def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -148,16 +170,30 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Null and empty texts have none.  A column named ``private`` is replaced; all others and
     repeated rows stay as they are.
+
+    Hash classes of the revealing words, and then of the texts that hold some, are broadcast: at most
+    a million numbers each.  Only what falls into one of these classes is shuffled.
     """
-    text = F.col(text_col)
+    text = F.col("row")[text_col]
+    rows = docs.drop("private").select(F.struct("*").alias("row"))
     revealing = stored(revealing_words(docs, text_col), "revealing-words")
+    classes = F.broadcast(revealing.select(_hash_class("word")).distinct())
     # The key is taken before the words are spread, once for each text and not for each word.
-    keyed = docs.select(_text_key(text).alias("terms_key"), text.alias("text"))
-    terms = keyed.select("terms_key", F.explode(_words(F.col("text"))).alias("word")).join(revealing, "word")
-    terms = stored(terms.groupBy("terms_key").agg(F.collect_set("word").alias("terms")), "words-to-remove")
-    joined = docs.drop("private").join(terms, _text_key(text) == F.col("terms_key"), "left")
+    said = docs.select(_text_key(F.col(text_col)).alias("key"), F.explode(_words(F.col(text_col))).alias("word"))
+    said = said.join(classes, _hash_class("word") == classes["class"], "left_semi").join(revealing, "word")
+    terms = stored(said.groupBy("key").agg(F.collect_set("word").alias("terms")), "words-to-remove")
+
+    keyed = rows.withColumn("key", _text_key(text))
+    classes = F.broadcast(terms.select(_hash_class("key")).distinct())
+    in_class = _hash_class("key") == classes["class"]
+    # Copies of one text go to several tasks, each with a copy of its words.
+    spread = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    searched = keyed.join(classes, in_class, "left_semi").withColumn("part", (F.monotonically_increasing_id() % _SPREAD).cast("int"))
+    searched = searched.join(spread, ["key", "part"], "left")
     places = F.when(F.col("terms").isNotNull(), _word_spans(text, F.col("terms"))).otherwise(F.array().cast(_SPAN))
-    return joined.withColumn("private", F.array_sort(F.concat(protected_spans(text), places))).drop("terms_key", "terms")
+    searched = searched.select("row", F.array_sort(F.concat(protected_spans(text), places)).alias("private"))
+    others = keyed.join(classes, in_class, "left_anti").select("row", protected_spans(text).alias("private"))
+    return searched.unionByName(others).select("row.*", "private")
 
 
 def redacted(text: Column, spans: Column) -> Column:

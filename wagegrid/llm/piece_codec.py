@@ -3,13 +3,13 @@
 The best segmentation of a text is that of its marked words one after the
 other.  A task collects the distinct marked words of a batch and sorts them: that is
 the depth-first order of their trie.  Walking it, the forward scores of a
-prefix that neighbouring words share are computed once and kept.
+prefix that neighbouring words share are computed once and kept.  The last piece of a
+prefix is sought from its end backwards, up to where no piece ends that way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +25,49 @@ _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 200_000
 
 
-def encode_words(words: Iterable[str], pieces: Pieces) -> dict[str, list[int]]:
+def reversed_trie(pieces: Pieces) -> dict:
+    """All pieces by their letters from the last to the first; the empty key of a node holds a piece's score."""
+    trie: dict = {}
+    for piece, score in pieces.scores.items():
+        node = trie
+        for letter in reversed(piece):
+            node = node.setdefault(letter, {})
+        node[""] = score
+    return trie
+
+
+def _shared_letters(a: str, b: str) -> int:
+    shared = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        shared += 1
+    return shared
+
+
+def encode_words(words: Iterable[str], pieces: Pieces, trie: dict | None = None) -> dict[str, list[int]]:
     """The best-scoring piece ids of every distinct word; the longer last piece wins a tie.
 
-    A character that no piece covers becomes its UTF-8 bytes.
+    A character that no piece covers becomes its UTF-8 bytes.  Callers that encode several times pass
+    the ``reversed_trie``.
     """
-    ids, scores, longest = pieces.ids, pieces.scores, pieces.longest
+    ids, scores, trie = pieces.ids, pieces.scores, trie or reversed_trie(pieces)
     unknown = min(scores.values()) - _UNKNOWN_PENALTY
     best, start, found, last = [0.0], [0], {}, ""
     for word in sorted(words):
-        kept = len(commonprefix((last, word)))
+        kept = _shared_letters(last, word)
         del best[kept + 1 :], start[kept + 1 :]
         for end in range(kept + 1, len(word) + 1):
-            top, at = float("-inf"), end - 1
-            for begin in range(max(0, end - longest), end):
-                score = scores.get(word[begin:end])
-                if score is not None and best[begin] + score > top:
-                    top, at = best[begin] + score, begin
+            top, at, node, begin = float("-inf"), end - 1, trie, end
+            while begin:
+                begin -= 1
+                node = node.get(word[begin])
+                if node is None:
+                    break
+                if "" in node:
+                    score = node[""] + best[begin]
+                    if score >= top:
+                        top, at = score, begin
             if word[end - 1] not in scores and best[end - 1] + unknown > top:
                 top, at = best[end - 1] + unknown, end - 1
             best.append(top)
@@ -86,12 +112,12 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
-        strings, known = piece_bytes(pieces), {}
+        strings, trie, known = piece_bytes(pieces), reversed_trie(pieces), {}
         for batch in in_parts(batches):
             split = [MARKED_WORD.findall(" " + t) if t else [] for t in batch.column(place).to_pylist()]
             if len(known) > _REMEMBERED:
                 known = {}
-            known |= encode_words({w for words in split for w in words if w not in known}, pieces)
+            known |= encode_words({w for words in split for w in words if w not in known}, pieces, trie)
             tokens = [[t for w in words for t in known[w]] for words in split]
             yield pa.RecordBatch.from_arrays(
                 [

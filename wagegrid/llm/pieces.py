@@ -26,10 +26,6 @@ class Pieces:
     scores: dict[str, float]
     byte_ids: tuple[int, ...]
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.ids))
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
