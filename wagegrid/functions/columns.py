@@ -77,11 +77,11 @@ def name_key(c: Column | str) -> Column:
     return F.lower(F.replace(F.upper(F.btrim(spaced)), F.lit("ẞ"), F.lit("SS")))
 
 
-def price_hours(hours: Column | str, rate: Column | str, policy: Policy = CODED) -> Column:
+def price_hours(hours: Column | str, rate: Column | str, policy: Policy = CODED, money: str = MONEY) -> Column:
     """Pay for ``hours`` at ``rate``: time and a quarter beyond the standard month.
 
     ``h * r`` up to the standard month, else ``160 * r + (h - 160) * r * 1.25``,
-    computed exactly in decimals and returned as ``decimal(14,2)``.  A NULL
+    computed exactly in decimals and returned as ``decimal(14,2)`` or the given type.  A NULL
     rate (unknown employee) gives a NULL salary.
     """
     h = _col(hours).cast("bigint")
@@ -90,7 +90,7 @@ def price_hours(hours: Column | str, rate: Column | str, policy: Policy = CODED)
     factor = F.lit(Decimal(policy.overtime_factor)).cast("decimal(6,4)")
     regular = (F.least(h, F.lit(std)) * r).cast(_WIDE_MONEY)
     extra = (F.greatest(h - F.lit(std), F.lit(0)) * r).cast("decimal(22,0)") * factor
-    return (regular + extra).cast(MONEY)
+    return (regular + extra).cast(money)
 
 
 def overtime_pay(hours: Column | str, rate: Column | str, policy: Policy = CODED) -> Column:
