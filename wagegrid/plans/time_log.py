@@ -73,14 +73,9 @@ def _largest(log: Ledger) -> DataFrame:
     return log.spark.createDataFrame([(log.manifest().largest_id,)], "log_id long")
 
 
-def _unseen(requests: DataFrame, seen: DataFrame, month: str) -> DataFrame:
-    """``requests`` whose id is not in ``seen``.
-
-    A retried request repeats the whole row, so it can only be in the same
-    month.  These months are broadcast, at most one row for each month there is, and prune the search.
-    """
-    months = F.broadcast(requests.select(month).distinct())
-    return requests.join(seen.join(months, month, "left_semi").select("request_id"), "request_id", "left_anti")
+def _of_months(rows: DataFrame, months: DataFrame, month: str) -> DataFrame:
+    """The request ids in ``rows`` from the months in ``months``, of which there is at most one row each."""
+    return rows.join(F.broadcast(months.select(month).distinct()), month, "left_semi").select("request_id")
 
 
 def log_timesheets(
@@ -89,30 +84,23 @@ def log_timesheets(
 ) -> None:
     """Decide timesheet requests, add the accepted ones to the log and the refused ones to ``rejects``.
 
-    A request that either of them holds already is left out, and so is a ``batch`` that ``feed`` has
-    committed before.
+    A request that either of them holds already is left out, whatever has changed since, and so is a
+    ``batch`` that ``feed`` has committed before.
     """
     checked = TS.validate_requests(requests, employees, projects, policy)
     checked = checked.withColumns({"submit_month": F.trunc("submitted_at", "month"), "work_month": F.trunc("work_date", "month")}).persist()
-    accepted, refused = checked.where("reject_reason is null"), checked.where("reject_reason is not null")
-    logged = log.read().where(F.col("origin") == REQUEST)
-    # What was refused once stays refused, whatever has changed since.
-    fresh = _unseen(_unseen(accepted, logged, "work_month"), rejects.read(), "submit_month").persist()
+    # A retried request repeats the whole row, so only the months of these requests can hold it.
+    logged = _of_months(log.read().where(F.col("origin") == REQUEST), checked, "work_month")
+    fresh = checked.join(logged.unionByName(_of_months(rejects.read(), checked, "submit_month")), "request_id", "left_anti").persist()
     if not (feed and rejects.committed(feed, batch)):
-        refused = _unseen(refused, rejects.read(), "submit_month").join(logged.select("request_id"), "request_id", "left_anti")
-        rejects.commit(
-            refused.select(
-                "request_id", "submitted_at", F.col("raw_employee_id").alias("employee_id"), F.col("raw_project_id").alias("project_id"),
-                "work_date", "work_hours", "reject_reason", "submit_month",
-            ),
-            feed, batch,
-        )
+        refused = TS.rejected_requests(fresh.where("reject_reason is not null"))
+        rejects.commit(refused.withColumn("submit_month", F.trunc("submitted_at", "month")), feed, batch)
     if not (feed and log.committed(feed, batch)):
         flagged = TS.flag_requests(fresh, policy)
-        # New ids follow the order of the requests, without gaps between batches being needed.
+        # New ids follow the largest one in the order of the requests.
         lowest = F.broadcast(flagged.agg(F.min("request_id").alias("lowest")))
-        numbered = flagged.crossJoin(lowest).withColumn("log_id", F.lit(log.manifest().largest_id + 1) + F.col("request_id") - F.col("lowest"))
-        rows = numbered.withColumns({"is_paid": F.lit(False), "created_at": F.col("submitted_at")})
+        number = F.lit(log.manifest().largest_id + 1) + F.col("request_id") - F.col("lowest")
+        rows = flagged.crossJoin(lowest).withColumns({"log_id": number, "is_paid": F.lit(False), "created_at": F.col("submitted_at")})
         log.commit(_entries(rows, REQUEST, F.col("request_id")), feed, batch)
     fresh.unpersist()
     checked.unpersist()

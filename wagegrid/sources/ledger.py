@@ -43,6 +43,7 @@ class Ledger:
         hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._path = hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._last_read: tuple[int, DataFrame] | None = None
 
     def _manifest_path(self, number: int):
         return self._path(f"{self.path}/manifests/{number}.json")
@@ -66,13 +67,16 @@ class Ledger:
             stream.close()
 
     def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows of the newest or a given manifest."""
-        folders = (manifest or self.manifest()).folders
-        if not folders:
+        """The rows of the newest or a given manifest.  Its files are listed once, however often it is read."""
+        manifest = manifest or self.manifest()
+        if not manifest.folders:
             return self.spark.createDataFrame([], self.schema)
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(self.schema.names)
+        if not self._last_read or self._last_read[0] != manifest.number:
+            data = f"{self.path}/data"
+            reader = self.spark.read.schema(self.schema).option("basePath", data)
+            rows = reader.parquet(*(f"{data}/{folder}" for folder in manifest.folders)).select(self.schema.names)
+            self._last_read = manifest.number, rows
+        return self._last_read[1]
 
     def committed(self, feed: str, batch: int) -> bool:
         return self.manifest().feeds.get(feed, -1) >= batch
