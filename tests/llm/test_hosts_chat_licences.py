@@ -20,6 +20,7 @@ def test_documents_of_failing_hosts_are_dropped(spark):
     rows = spark.createDataFrame(rows, "source string, failed boolean").select("source", F.struct(F.col("failed").alias("base_failed")).alias("rules"))
     kept = {r["source"]: r["n"] for r in judge(rows).groupBy("source").agg(F.count_if("kept").alias("n")).collect()}
     assert kept == {"bad": 0, "good": 98, "single": 0, None: 1}
+    assert judge(rows.withColumn("dropped_host", F.lit("mine"))).where("dropped_host = 'mine' and kept").count() == 99
 
 
 def test_conversations_can_be_read_back(spark):

@@ -103,8 +103,10 @@ def judge(measured: DataFrame, host_col: str = "source", most_failing: float = M
     A document without a host is judged by its text alone.
     """
     dropped = stored(failing_hosts(measured, host_col, most_failing).select(F.col("host").alias("dropped_host")), "failing-hosts")
-    joined = measured.join(dropped, F.col(host_col) == F.col("dropped_host"), "left")
-    return joined.withColumn("kept", ~F.col("rules.base_failed") & F.col("dropped_host").isNull()).drop("dropped_host")
+    # Addressed through its table, so that a column of the caller's may have the same name.
+    host = dropped["dropped_host"]
+    joined = measured.join(dropped, measured[host_col] == host, "left")
+    return joined.withColumn("kept", ~F.col("rules.base_failed") & host.isNull()).drop(host)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
