@@ -67,6 +67,12 @@ def test_rate_changes_are_recorded_once_over_two_runs(spark, company):
     assert rates.run_rate_change_job(spark, company, history_path=path)["rate_history"].count() == applied
 
 
+def test_indexation_and_scaling_append_to_one_history(spark, company):
+    path, staff = f"{company}/raises", read_table(spark, company, "employees").count()
+    assert rates.run_salary_indexation_job(spark, company, history_path=path)["rate_history"].count() == staff
+    assert rates.run_rate_scaling_job(spark, company, history_path=path)["rate_history"].count() == 2 * staff
+
+
 def test_a_merged_staff_feed_appends_nothing_more(spark, company):
     path = f"{company}/recorded"
     history.run_rate_history_capture_job(spark, company, history_path=path)
@@ -105,6 +111,7 @@ ONE = '{"employee_id": "4be1d6a0-93c2-4f57-a8e5-2c7d90f1b36e", "rate_change": 5}
     [
         (f"[{ONE}]", None),
         (f" [{ONE}]\n", None),
+        (f"[{ONE}]".replace("5}", '5, "note": 1, "note": 2}'), None),
         (f"[{ONE}]".replace('"', "'"), "MALFORMED_PAYLOAD"),
         (f"[{ONE}] trailing", "MALFORMED_PAYLOAD"),
         (f"[{ONE}][{ONE}]", "MALFORMED_PAYLOAD"),
@@ -122,6 +129,14 @@ def test_only_valid_payloads_are_accepted(spark, payload, reason):
     assert [r["reject_reason"] for r in R.parse_rate_payloads(row).collect()] == [reason]
 
 
+def test_payloads_are_parsed_once(spark):
+    employees, payloads = (read_table(spark, tables("sf0.001"), name) for name in ("employees", "rate_payloads"))
+    steps = R.rate_change_steps(employees, R.parse_rate_payloads(payloads))
+    plan = steps._jdf.queryExecution().optimizedPlan().toString()
+    # The usual parser, and the one for payloads in which some elements are no objects.
+    assert plan.count("from_json") == 2
+
+
 def test_names_are_compared_by_folded_case_and_any_white_space(spark):
     names = [("a", "Anna Straße"), ("b", "ANNA  STRASSE "), ("c", "Anna Strase")]
     rows = spark.createDataFrame([(i, n, 1000) for i, n in names], SCHEMAS["employees"])

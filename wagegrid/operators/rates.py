@@ -2,7 +2,7 @@
 
 A rate-change payload is a JSON array of ``{employee_id, rate_change}``
 objects.  Parsing, validation and explosion are narrow (per payload row, no
-shuffle): the array is parsed once with ``from_json``, every element is
+shuffle): the array is parsed once with ``from_json``, also if keys are repeated; every element is
 checked with higher-order functions, and only then exploded with its
 position.
 
@@ -33,6 +33,8 @@ PAYLOAD_REASONS = ("MISSING_VALUE", "MALFORMED_PAYLOAD", "EMPTY_PAYLOAD")
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _INT_MAX = 2**31 - 1
+_ELEMENT = "struct<employee_id:string,rate_change:string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _element_fields(x: Column) -> Column:
@@ -56,32 +58,46 @@ def _missing(e: Column) -> Column:
     return e["eid_raw"].isNull() | e["rc_raw"].isNull()
 
 
-def _checked_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with their parsed ``elems`` and payload-level ``reject_reason``."""
-    # Read strictly, as the only element of an array: text after the payload then makes it invalid.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+def _mixed_elements() -> Column:
+    """The elements of a payload in which some are no objects: these have neither value, even strings that hold an object."""
+    wrapped = F.try_parse_json(_wrapped())
     alone = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
     values = F.when(alone, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
-    n = F.when(values.isNotNull(), F.size(values))
-    # An element that is no object has neither value, even if it is a string that holds one.
     objects = F.zip_with(
         F.from_json("payload", "array<string>"),
         F.transform(values, lambda v: F.schema_of_variant(v).startswith("OBJECT")),
         lambda text, is_object: F.when(is_object, text),
     )
-    parsed = F.transform(objects, _element_fields)
+    return F.transform(objects, _element_fields)
+
+
+def _wrapped() -> Column:
+    """The payload as the only element of an array: text after it then makes the whole invalid."""
+    return F.concat(F.lit("["), "payload", F.lit("]"))
+
+
+def _once(rows: DataFrame, column: Column, name: str) -> DataFrame:
+    """``rows`` with a costly column that Spark computes once.
+
+    Written as a plain column, it would be repeated in each later filter and projection that uses it.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(column.alias(name)))))
+
+
+def _checked_payloads(payloads: DataFrame) -> DataFrame:
+    """Payload rows with their parsed ``elems`` and payload-level ``reject_reason``."""
+    rows = payloads.select("batch_id", "submitted_at", "payload")
+    rows = _once(rows, F.from_json(_wrapped(), f"array<array<{_ELEMENT}>>", _STRICT), "parsed")
+    usual = F.when(F.size("parsed") == 1, F.get("parsed", F.lit(0)))
+    rows = _once(rows, F.coalesce(usual.cast("array<struct<eid_raw:string,rc_raw:string>>"), _mixed_elements()), "elems")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("MISSING_VALUE"))
-        .when(F.col("n").isNull(), F.lit("MALFORMED_PAYLOAD"))
-        .when(F.col("n") == 0, F.lit("EMPTY_PAYLOAD"))
+        .when(F.col("elems").isNull(), F.lit("MALFORMED_PAYLOAD"))
+        .when(F.size("elems") == 0, F.lit("EMPTY_PAYLOAD"))
         .when(F.exists("elems", _malformed), F.lit("MALFORMED_PAYLOAD"))
         .when(F.exists("elems", _missing), F.lit("MISSING_VALUE"))
     )
-    return (
-        payloads.select("batch_id", "submitted_at", "payload", n.alias("n"))
-        .withColumn("elems", F.when(F.col("n") > 0, parsed))
-        .withColumn("reject_reason", reason)
-    )
+    return _once(rows.drop("parsed"), reason, "reject_reason")
 
 
 def parse_rate_payloads(payloads: DataFrame) -> DataFrame:
