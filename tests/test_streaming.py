@@ -14,6 +14,7 @@ from tests.conftest import tables
 from wagegrid.plans import history as HP
 from wagegrid.plans import projects as PP
 from wagegrid.plans import rates as RP
+from wagegrid.plans import time_log as TL
 from wagegrid.plans import timesheets as TP
 from wagegrid.operators import history as H
 from wagegrid.sources.tables import read_table
@@ -57,6 +58,8 @@ def test_work_log_stream_equals_batch_across_restart(spark, scale):
     pq.write_table(chunks[0], os.path.join(root, "log_requests.parquet", "part-retry.parquet"))
     streamed = ST.work_log_stream_job(spark, root, out, max_files_per_trigger=1)
     assert _rows(streamed) == _rows(TP.work_log_ingest_job(spark, src))
+    logged = TL.open_time_log(spark, f"{out}/time_log", read_table(spark, src, "work_logs")).read()
+    assert _rows(logged.select(streamed.columns)) == _rows(streamed)
     rejected = ST.rejected_ledger(spark, out)
     assert rejected.count() == TP.rejected_work_logs(spark, src).count()
     totals = ST.stream_project_hours(spark, root, out)
@@ -111,6 +114,9 @@ def test_close_stream_equals_batch(spark, scale):
     _deliver(root, "close_requests", chunks, 2, start=1)
     streamed = SP.stream_close_requests(spark, root, out, max_files_per_trigger=1)
     assert _rows(streamed) == _rows(PP.project_closure_job(spark, src))
-    bonus = SP.bonus_entries(spark, out).select("project_id", "employee_id")
+    logged = TL.open_time_log(spark, f"{out}/time_log", read_table(spark, src, "work_logs")).read()
+    posted = SP.bonus_entries(spark, out)
+    assert _rows(logged.where("origin = 'bonus'").select(posted.columns)) == _rows(posted)
+    bonus = posted.select("project_id", "employee_id")
     assert bonus.count() == bonus.distinct().count()
     assert _rows(bonus) == _rows(PP.bonus_entries(spark, src).select("project_id", "employee_id"))

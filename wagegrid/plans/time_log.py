@@ -95,17 +95,22 @@ def log_timesheets(
     if not (feed and rejects.committed(feed, batch)):
         refused = TS.rejected_requests(fresh.where("reject_reason is not null"))
         rejects.commit(refused.withColumn("submit_month", F.trunc("submitted_at", "month")), feed, batch)
-    if not (feed and log.committed(feed, batch)):
-        flagged = TS.flag_requests(fresh, policy)
-        # New ids follow the largest one in the order of the requests.
-        lowest = F.broadcast(flagged.agg(F.min("request_id").alias("lowest")))
-        number = F.lit(log.manifest().largest_id + 1) + F.col("request_id") - F.col("lowest")
-        rows = flagged.crossJoin(lowest).withColumns({"log_id": number, "is_paid": F.lit(False), "created_at": F.col("submitted_at")})
-        log.commit(_entries(rows, REQUEST, F.col("request_id")), feed, batch)
+    add_accepted(log, TS.flag_requests(fresh, policy), feed, batch)
     fresh.unpersist()
     checked.unpersist()
 
 
+def add_accepted(log: Ledger, flagged: DataFrame, feed: str | None = None, batch: int = 0) -> None:
+    """Add accepted timesheet requests to the log, unless ``feed`` has committed this ``batch`` before."""
+    if feed and log.committed(feed, batch):
+        return
+    # New ids follow the largest one in the order of the requests.
+    lowest = F.broadcast(flagged.agg(F.min("request_id").alias("lowest")))
+    number = F.lit(log.manifest().largest_id + 1) + F.col("request_id") - F.col("lowest")
+    rows = flagged.crossJoin(lowest).withColumns({"log_id": number, "is_paid": F.lit(False), "created_at": F.col("submitted_at")})
+    log.commit(_entries(rows, REQUEST, F.col("request_id")), feed, batch)
+
+
 def closures(log: Ledger) -> DataFrame:
     """``project_id, request_id, requested_on``: the projects closed with a bonus, read from their bonus entries."""
     posted = log.read().where(F.col("origin") == BONUS)

@@ -26,6 +26,7 @@ from wagegrid.session import ship_package
 from wagegrid.sources.store import Workspace, workspace
 from wagegrid.sources.tables import read_table, stream_table
 from wagegrid.streaming.runner import latest_revision, path_exists, read_appended, run_available_now
+from wagegrid.streaming.time_log import run_closure_feed
 
 OUTCOME_OUT = T.StructType(
     [
@@ -143,9 +144,13 @@ def bonus_entries(spark: SparkSession, root: str) -> DataFrame:
 def stream_close_requests(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Close requests decided as they arrive, each against the register left by earlier ones."""
+    """Close requests decided as they arrive, each against the register left by earlier ones.
+
+    Their bonus entries join the shared time log in ``time_log`` of the run's folder.
+    """
     root = out_dir or workspace(spark, "stream_close_requests").root
     run_close_stream(spark, tables_dir, root, max_files_per_trigger)
+    run_closure_feed(spark, tables_dir, root, max_files_per_trigger=max_files_per_trigger)
     return close_outcomes(spark, root).select("request_id", "project_id", "outcome", "participants", "bonus_hours")
 
 

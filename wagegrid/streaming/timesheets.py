@@ -29,10 +29,12 @@ from pyspark.sql import types as T
 
 from wagegrid.functions.columns import price_hours
 from wagegrid.operators import timesheets as TS
+from wagegrid.plans import time_log as TL
 from wagegrid.plans import timesheets as _TSQL
 from wagegrid.policy import CODED, Policy
+from wagegrid.sources.ledger import Ledger
 from wagegrid.sources.store import workspace
-from wagegrid.sources.tables import read_table, stream_table
+from wagegrid.sources.tables import SCHEMAS, read_table, stream_table
 from wagegrid.streaming.runner import (
     batch_ids,
     read_snapshot,
@@ -93,8 +95,13 @@ def _seen_ids(spark: SparkSession, root: str, before: int, days: list) -> DataFr
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def ingest_batch_writer(employees: DataFrame, projects: DataFrame, root: str, policy: Policy = CODED):
-    """foreachBatch function: validate, flag, drop already-seen ids, write both ledgers."""
+def ingest_batch_writer(
+    employees: DataFrame, projects: DataFrame, root: str, policy: Policy = CODED, time_log: Ledger | None = None
+):
+    """foreachBatch function: validate, flag, drop already-seen ids, write both ledgers.
+
+    Accepted entries also join the shared ``time_log``, if one is given.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -120,6 +127,8 @@ def ingest_batch_writer(employees: DataFrame, projects: DataFrame, root: str, po
             rows.write.mode("overwrite").partitionBy("submit_date").parquet(
                 f"{root}/{ledger}/batch={batch_id}"
             )
+        if time_log:
+            TL.add_accepted(time_log, accepted, f"{root}/ingest", batch_id)
         fresh.unpersist()
         checked.unpersist()
 
@@ -132,15 +141,16 @@ def run_ingest_stream(
     root: str,
     policy: Policy = CODED,
     max_files_per_trigger: int | None = None,
+    time_log: Ledger | None = None,
 ) -> None:
-    """Process all submissions available now into the ledgers under ``root``."""
+    """Process all submissions available now into the ledgers under ``root`` and the ``time_log``, if given."""
     stream = stream_table(spark, tables_dir, "log_requests", max_files_per_trigger)
     employees = read_table(spark, tables_dir, "employees")
     projects = read_table(spark, tables_dir, "projects")
     run_available_now(
         stream,
         f"{root}/_checkpoints/ingest",
-        foreach_batch=ingest_batch_writer(employees, projects, root, policy),
+        foreach_batch=ingest_batch_writer(employees, projects, root, policy, time_log),
     )
 
 
@@ -161,9 +171,15 @@ def rejected_ledger(spark: SparkSession, root: str) -> DataFrame:
 def work_log_stream_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Ingest the submission stream and return every accepted entry so far."""
+    """Ingest the submission stream and return every accepted entry so far.
+
+    Accepted entries join the time log in ``time_log`` of the run's folder.  For a log that other
+    runs share, see ``wagegrid.streaming.time_log``.
+    """
     root = out_dir or workspace(spark, "work_log_stream_job").root
-    run_ingest_stream(spark, tables_dir, root, CODED, max_files_per_trigger)
+    none_stored = spark.createDataFrame([], SCHEMAS["work_logs"])
+    time_log = TL.open_time_log(spark, f"{root}/time_log", none_stored)
+    run_ingest_stream(spark, tables_dir, root, CODED, max_files_per_trigger, time_log)
     return accepted_ledger(spark, root).select(*_INGEST_COLUMNS)
 
 
