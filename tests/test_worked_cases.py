@@ -14,7 +14,9 @@ from wagegrid.operators import history as H
 from wagegrid.operators import projects as PR
 from wagegrid.operators import rates as R
 from wagegrid.operators import timesheets as TS
+from wagegrid.operators.payroll import split_payment_shortfall
 from wagegrid.policy import CODED, STATED
+from wagegrid.sources.tables import SCHEMAS
 
 A = "00000000-0000-4000-8000-00000000000a"
 B = "00000000-0000-4000-8000-00000000000b"
@@ -142,3 +144,15 @@ def test_name_only_write_is_history_only_as_coded(spark):
     )
     assert H.capture_history(writes, CODED).count() == 2
     assert H.capture_history(writes, STATED).count() == 1
+
+
+def test_a_month_paid_in_parts_loses_overtime(spark):
+    def entries(number, person, *hours):
+        # Paid, then unpaid hours.
+        return [(number + paid, person, "p", dt.date(2023, 5, 2), h, False, bool(paid), None) for paid, h in zip((1, 0), hours)]
+
+    rows = [*entries(1, "split", 120, 60), *entries(3, "short", 100, 60), *entries(5, "unpaid", 0, 200), *entries(7, "unknown", 120, 60)]
+    logs = spark.createDataFrame(rows, SCHEMAS["work_logs"])
+    staff = spark.createDataFrame([(name, name, 1000) for name in ("split", "short", "unpaid")], SCHEMAS["employees"])
+    lost = [tuple(map(str, row)) for row in split_payment_shortfall(logs, staff).collect()]
+    assert lost == [("2023-05-01", "split", "120", "60", "65000.00", "5000.00")]

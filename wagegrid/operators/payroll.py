@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagegrid.functions.columns import date_range_filter, month_start, overtime_pay, price_hours, stored_month
+from wagegrid.functions.columns import MONEY, date_range_filter, month_start, overtime_pay, price_hours, stored_month
 from wagegrid.policy import CODED, Policy
 
 # Reasons a requested pay period is refused, in the order they are checked.
@@ -405,3 +405,25 @@ def payroll_at_history_rates(
             "current_rate_days",
         )
     )
+
+
+def split_payment_shortfall(logs: DataFrame, employees: DataFrame, policy: Policy = CODED) -> DataFrame:
+    """``month, employee_id, paid_hours, unpaid_hours, due, shortfall`` of people who lose overtime pay.
+
+    A month's payroll prices the unpaid hours alone, so hours paid earlier no longer count toward overtime.
+    ``due`` is what the unpaid hours bring on top of the paid ones, ``shortfall`` what the payroll leaves
+    out of it.  All paid hours count as one earlier payment; people outside ``employees`` have no rate.
+    """
+    def hours(paid: Column) -> Column:
+        return F.sum(F.when(paid, F.col("work_hours")).otherwise(0)).cast("bigint")
+
+    worked = logs.filter(~F.col("required_review")).groupBy(stored_month(logs.columns).alias("month"), "employee_id").agg(
+        hours(F.col("is_paid")).alias("paid_hours"), hours(~F.col("is_paid")).alias("unpaid_hours")
+    )
+    due = price_hours(F.col("paid_hours") + F.col("unpaid_hours"), "rate", policy) - price_hours("paid_hours", "rate", policy)
+    # Only who has both kinds of hours, and overtime in all, can lose any.
+    split = (F.col("paid_hours") > 0) & (F.col("unpaid_hours") > 0)
+    split &= F.col("paid_hours") + F.col("unpaid_hours") > policy.standard_month_hours
+    owed = worked.filter(split).join(_rates(employees), "employee_id").withColumn("due", due.cast(MONEY))
+    shortfall = (F.col("due") - price_hours("unpaid_hours", "rate", policy)).cast(MONEY)
+    return owed.select("month", "employee_id", "paid_hours", "unpaid_hours", "due", shortfall.alias("shortfall")).filter("shortfall > 0")

@@ -67,8 +67,12 @@ def top_workers_by_project(
     logs: DataFrame, employees: DataFrame, policy: Policy = CODED
 ) -> DataFrame:
     """``project_id, rank, employee_id, employee, work_hours``: the top contributors of every project."""
-    pairs = employee_project_hours(logs).select("project_id", "employee_id", "work_hours")
-    named = pairs.join(
+    return rank_project_workers(employee_project_hours(logs), employees, policy)
+
+
+def rank_project_workers(pair_hours: DataFrame, employees: DataFrame, policy: Policy = CODED) -> DataFrame:
+    """The top contributors of every project from hours already summed per project and person."""
+    named = pair_hours.select("project_id", "employee_id", "work_hours").join(
         employees.select("employee_id", F.col("name").alias("employee")), "employee_id", "left"
     )
     w = Window.partitionBy("project_id").orderBy(

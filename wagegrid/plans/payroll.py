@@ -286,3 +286,25 @@ SELECT project_id, month, sum(hours)::BIGINT AS hours, count(*) AS people, coale
        sum(CASE WHEN rate IS NULL THEN hours ELSE 0 END)::BIGINT AS unpriced_hours
 FROM c GROUP BY project_id, month
 """
+
+
+def split_payment_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overtime pay that people lose because a month was paid in parts."""
+    return P.split_payment_shortfall(read_table(spark, tables_dir, "work_logs"), read_table(spark, tables_dir, "employees"))
+
+
+SPLIT_PAYMENT_SHORTFALL_SQL = """
+WITH h AS (
+  SELECT date_trunc('month', work_date)::DATE AS month, employee_id,
+         sum(CASE WHEN is_paid THEN work_hours ELSE 0 END)::BIGINT AS paid_hours,
+         sum(CASE WHEN is_paid THEN 0 ELSE work_hours END)::BIGINT AS unpaid_hours
+  FROM work_logs WHERE NOT required_review GROUP BY 1, 2),
+s AS (
+  SELECT h.*, rate::DECIMAL(18,2) * (least(paid_hours + unpaid_hours, 160) + 1.25 * greatest(paid_hours + unpaid_hours - 160, 0)) AS together,
+         rate::DECIMAL(18,2) * (least(paid_hours, 160) + 1.25 * greatest(paid_hours - 160, 0)) AS before,
+         rate::DECIMAL(18,2) * (least(unpaid_hours, 160) + 1.25 * greatest(unpaid_hours - 160, 0)) AS alone
+  FROM h JOIN employees USING (employee_id))
+SELECT month, employee_id, paid_hours, unpaid_hours, (together - before)::DECIMAL(14,2) AS due,
+       (together - before - alone)::DECIMAL(14,2) AS shortfall
+FROM s WHERE together - before - alone > 0
+"""

@@ -7,7 +7,7 @@ payments are commits of a ledger, so payroll, closures and reports see whole bat
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +15,10 @@ from wagegrid.functions.columns import normalise_uuid, price_hours
 from wagegrid.operators import payroll as P
 from wagegrid.operators import projects as PR
 from wagegrid.operators import timesheets as TS
+from wagegrid.plans.hours_totals import monthly_hours, person_hours, update_totals
+from wagegrid.plans.timesheets import _VALIDATED
 from wagegrid.policy import CODED, Policy
-from wagegrid.sources.ledger import Ledger
+from wagegrid.sources.ledger import Ledger, partition_name
 from wagegrid.sources.store import workspace
 from wagegrid.sources.tables import SCHEMAS, read_table
 
@@ -58,14 +60,9 @@ def _entries(rows: DataFrame, origin: str, request_id) -> DataFrame:
     )
 
 
-def _folder() -> Column:
-    """The name of the partition that holds an entry."""
-    return F.concat(F.lit("origin="), "origin", F.lit("/work_month="), F.col("work_month").cast("string"))
-
-
 def _folders(entries: DataFrame) -> list[str]:
     """The partitions that hold ``entries``: a few for each month there is."""
-    return [row[0] for row in entries.select(_folder()).distinct().collect()]
+    return [row[0] for row in entries.select(partition_name("origin", "work_month")).distinct().collect()]
 
 
 def _largest(log: Ledger) -> DataFrame:
@@ -127,7 +124,7 @@ def close_projects(
     log: Ledger, requests: DataFrame, projects: DataFrame, feed: str | None = None, batch: int = 0,
     policy: Policy = CODED,
 ) -> None:
-    """Decide close requests on the hours in the log and add the bonus entries of the closed projects.
+    """Decide close requests on the log's hours totals and add the bonus entries of the closed projects.
 
     A project is paid once.  If a request turns up later that was made before the one that closed the project, the
     bonus entries are rewritten as that request's.  They never count as hours spent.
@@ -137,8 +134,8 @@ def close_projects(
     entries = log.read()
     named = requests.select("request_id", "requested_on", normalise_uuid("project_id").alias("project_id")).where("project_id is not null").persist()
     done = closures(log).withColumnsRenamed({"request_id": "old_request", "requested_on": "old_day"}).persist()
-    spent = entries.where(F.col("origin") != BONUS)
-    pairs = PR.employee_project_hours(spent.join(named.select("project_id"), "project_id", "left_semi")).persist()
+    spent = update_totals(log).where(F.col("origin") != BONUS)
+    pairs = person_hours(spent.join(named.select("project_id"), "project_id", "left_semi")).persist()
     outcomes = PR.close_outcomes(named.join(done, "project_id", "left_anti"), PR.project_utilisation(projects, pairs), policy)
     bonuses = PR.bonus_entries(outcomes, pairs).persist()
     # The numbering leaves out the request, which names the project.
@@ -150,7 +147,7 @@ def close_projects(
     earlier = earlier.persist()
     folders = _folders(earlier.select(F.lit(BONUS).alias("origin"), F.trunc("old_day", "month").alias("work_month")))
     if folders:
-        touched = entries.where(_folder().isin(folders))
+        touched = entries.where(partition_name("origin", "work_month").isin(folders))
         moved = touched.join(earlier.select("project_id", "first"), "project_id", "left")
         moved = moved.withColumns({
             "request_id": F.coalesce("first.request_id", "request_id"),
@@ -193,7 +190,7 @@ def settle_periods(log: Ledger, periods: DataFrame, employees: DataFrame, policy
     changed = _folders(entries.where(due).join(F.broadcast(covered.select("work_month").distinct()), "work_month", "left_semi"))
     paid = covered.select("period_id", "employee_id", "entries", "worked_hours", price_hours("worked_hours", "rate", policy).alias("salary"))
     if changed:
-        rows = entries.where(_folder().isin(changed))
+        rows = entries.where(partition_name("origin", "work_month").isin(changed))
         rows = rows.join(staff.select("employee_id", F.lit(True).alias("known")), "employee_id", "left")
         rows = rows.withColumn("is_paid", F.col("is_paid") | (due & F.col("known").isNotNull())).drop("known")
         log.commit(rows, replaced=changed)
@@ -231,3 +228,45 @@ SELECT h.*, CAST(CASE WHEN worked_hours <= 160 THEN worked_hours * e.rate
                       ELSE 160 * e.rate + (worked_hours - 160) * e.rate * 1.25 END AS DECIMAL(14,2)) AS salary
 FROM h JOIN employees e USING (employee_id)
 """
+
+
+def run_hours_totals_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, log_path: str | None = None
+) -> dict[str, DataFrame]:
+    """Log all submitted timesheets, month of submission by month, and keep the hours totals up with them.
+
+    Outputs: ``totals`` per month, project and person, ``time_log`` and ``rejected``.  ``log_path`` names the shared
+    time log, by default one under ``out_dir``.  Running the job again logs and counts only what is new.
+    """
+    root = out_dir or workspace(spark, "hours_totals_job").root
+    log = open_time_log(spark, log_path or f"{root}/time_log", read_table(spark, tables_dir, "work_logs"))
+    rejects = open_rejects(spark, f"{root}/rejects")
+    employees, projects = read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "projects")
+    requests = read_table(spark, tables_dir, "log_requests")
+    totals = update_totals(log)
+    submitted = F.col("submitted_at")
+    # One row for each calendar month.
+    months = requests.select(F.trunc(submitted, "month").alias("month")).distinct().orderBy("month").collect()
+    for (month,) in months:
+        batch = requests.where((submitted >= F.lit(month)) & (submitted < F.add_months(F.lit(month), 1)))
+        log_timesheets(log, rejects, batch, employees, projects)
+        totals = update_totals(log)
+    return {"totals": monthly_hours(totals), "time_log": log.read(), "rejected": rejects.read()}
+
+
+def hours_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per month, project and person after all submitted timesheets are logged."""
+    return run_hours_totals_job(spark, tables_dir)["totals"]
+
+
+HOURS_TOTALS_JOB_SQL = f"""
+WITH v AS ({_VALIDATED}),
+l AS (SELECT project_id, employee_id, work_date, work_hours, required_review FROM work_logs
+      UNION ALL
+      SELECT project_id, employee_id, work_date, work_hours, long_entry OR future_entry OR stale_entry
+      FROM v WHERE reject_reason IS NULL)
+SELECT CAST(date_trunc('month', work_date) AS DATE) AS month, project_id, employee_id, count(*) AS entries,
+       CAST(sum(work_hours) AS BIGINT) AS work_hours,
+       CAST(sum(CASE WHEN required_review THEN work_hours ELSE 0 END) AS BIGINT) AS review_hours
+FROM l GROUP BY 1, 2, 3
+"""

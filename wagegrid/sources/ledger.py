@@ -17,11 +17,17 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def partition_name(*columns: str) -> Column:
+    """The name of the partition that holds a row, by the table's partition columns (``month=2024-03-01``)."""
+    values = (F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for name in columns)
+    return F.concat_ws("/", *values)
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One state of a ledger: its folders, each feed's last batch, and the largest row id ever given."""
@@ -60,7 +66,10 @@ class Ledger:
         while step:
             last += step if exists(last + step) else 0
             step //= 2
-        stream = self._fs.open(self._manifest_path(last))
+        return self._stored_manifest(last)
+
+    def _stored_manifest(self, number: int) -> Manifest:
+        stream = self._fs.open(self._manifest_path(number))
         try:
             return Manifest(**json.loads(bytes(stream.readAllBytes())))
         finally:
@@ -69,15 +78,25 @@ class Ledger:
     def read(self, manifest: Manifest | None = None) -> DataFrame:
         """The rows of the newest or a given manifest.  Its files are listed once, however often it is read."""
         manifest = manifest or self.manifest()
-        if not manifest.folders:
-            return self.spark.createDataFrame([], self.schema)
         if not self._last_read or self._last_read[0] != manifest.number:
-            data = f"{self.path}/data"
-            reader = self.spark.read.schema(self.schema).option("basePath", data)
-            rows = reader.parquet(*(f"{data}/{folder}" for folder in manifest.folders)).select(self.schema.names)
-            self._last_read = manifest.number, rows
+            self._last_read = manifest.number, self._rows(manifest.folders)
         return self._last_read[1]
 
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data").parquet(*paths).select(self.schema.names)
+
+    def changes(self, since: int, until: int) -> DataFrame:
+        """The rows gained (``change`` 1) and lost (-1) between two manifests; 0 is the empty table before the first.
+
+        Rows of a partition that was written again are both.  Folders that belong to both manifests are not read.
+        """
+        old, new = (set(self._stored_manifest(number).folders if number else ()) for number in (since, until))
+        gained, lost = self._rows(sorted(new - old)), self._rows(sorted(old - new))
+        return gained.withColumn("change", F.lit(1)).unionByName(lost.withColumn("change", F.lit(-1)))
+
     def committed(self, feed: str, batch: int) -> bool:
         return self.manifest().feeds.get(feed, -1) >= batch
 
