@@ -2,8 +2,10 @@
 
 A notice is recognised by the cosine between its words and those of known licence texts,
 weighted by how rare a word is in the whole corpus.  Only words of the licence texts
-span the vector space, so the prose around a notice hardly counts.  A file without a
-notice has the licence of the nearest directory above it that holds a licence file.
+span the vector space, so the prose around a notice hardly counts.  In licence files the bare
+title of a licence is enough; elsewhere it may be a mere mention.  An SPDX line states the licence
+outright.  A file without a notice has the licence of the nearest directory above it that
+holds a licence file, also if that file's terms are none of the known ones.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from collections.abc import Iterator
 from math import log, sqrt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagegrid.llm.common import stored
 from wagegrid.session import ship_package
+from wagegrid.sources.tables import table_path
 
 # The sentences by which a licence is usually declared, and the first paragraph of its text.
 TEMPLATES = {
@@ -30,10 +33,12 @@ TEMPLATES = {
     ],
     "BSD-2-Clause": [
         "Released under the 2-Clause BSD License.",
+        "Licensed under the 2-Clause BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
     "BSD-3-Clause": [
         "Released under the 3-Clause BSD License.",
+        "Licensed under the 3-Clause BSD License.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -45,10 +50,12 @@ TEMPLATES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "This file is free software under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
     "MPL-2.0": [
@@ -56,18 +63,22 @@ TEMPLATES = {
     ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
+        "This file is free software under the GNU General Public License, version 2.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
     ],
     "LGPL-2.1": [
         "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This file is free software under the GNU Lesser General Public License, version 2.1.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
     ],
     "LGPL-3.0": [
         "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This file is free software under the GNU Lesser General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
     "AGPL-3.0": [
         "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This file is free software under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
     "CC-BY-SA-4.0": [
@@ -88,6 +99,7 @@ TEMPLATES = {
     ],
     "ISC": [
         "Released under the ISC License.",
+        "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "Unlicense": [
@@ -95,14 +107,79 @@ TEMPLATES = {
         "This is free and unencumbered software released into the public domain.",
     ],
 }
+# The titles at the top of licence files.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "AGPL-3.0": "GNU Affero General Public License Version 3",
+    "EPL-2.0": "Eclipse Public License Version 2.0",
+    "ISC": "ISC License",
+    "Unlicense": "The Unlicense",
+}
 # Licences that start like another one: that one, words of the clause they add, and their name.
 ADDED_CLAUSES = [("BSD-2-Clause", b"endorse or promote products", "BSD-3-Clause")]
 LEAST_COSINE = 0.8
 # Names of files that license their whole directory.
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.(txt|md))?$"
+LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|notice)(\.(txt|md|rst))?$"
+# The licence of files whose terms are stated, but are none of the known ones.
+OTHER = "other"
+# Files of one directory are joined to its licence in so many parts, since one may hold a large share of all files.
+_PARTS = 8
 
 _TERM = re.compile(rb"[a-z0-9]+(?:\.[0-9]+)*")
 _PARAGRAPH = re.compile(rb"\n[ \t\r]*\n")
+_DENIED = re.compile(rb"\b(?:not|no longer|never)\s+(?:\w+\s+)?(?:licen[sc]ed|released|available|covered)\b", re.I)
+# Only comment marks may stand before the line, so that strings in code don't count.
+_SPDX = re.compile(rb"^[^\w\"'\n]*SPDX-License-Identifier:([^\r\n]*)", re.I | re.M)
+_COMMENT_END = re.compile(r"\s*(?:\*/|-->|\*\)|#>)?\s*$")
+_SPDX_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9.:-]*\+?")
+_SPDX_NAMES = {name.lower(): name for name in TEMPLATES}
+_SPDX_SUFFIX = re.compile(r"(?:-only|-or-later|\+)?$", re.I)
+
+
+def spdx_expression(text: str) -> str | None:
+    """An SPDX licence expression in its usual spelling; None if it isn't one.
+
+    Names of unknown licences stay as written.
+    """
+    parts, depth, complete = [], 0, False
+    for word in re.findall(r"[()]|[^\s()]+", text):
+        operator = word.upper() in ("AND", "OR", "WITH")
+        # A name or bracket opens an operand; an operator or closing bracket follows one.
+        if complete != (operator or word == ")"):
+            return None
+        if word in "()":
+            depth += 1 if word == "(" else -1
+            if depth < 0:
+                return None
+        elif operator:
+            word, complete = word.upper(), False
+        elif _SPDX_NAME.fullmatch(word):
+            suffix = _SPDX_SUFFIX.search(word)
+            known = _SPDX_NAMES.get(word[: suffix.start()].lower())
+            word, complete = known + suffix[0].lower() if known else word, True
+        else:
+            return None
+        parts.append(word)
+    return " ".join(parts).replace("( ", "(").replace(" )", ")") if complete and not depth else None
+
+
+def spdx_licence(text: bytes) -> str | None:
+    """What the SPDX lines of a file say together; ``OTHER`` if one is no valid expression, None without any."""
+    lines = [_COMMENT_END.sub("", line.decode(errors="replace")) for line in _SPDX.findall(text)]
+    stated = list(dict.fromkeys(spdx_expression(line) for line in lines))
+    if not stated:
+        return None
+    if None in stated:
+        return OTHER
+    return stated[0] if len(stated) == 1 else " AND ".join(f"({one})" if " OR " in one else one for one in stated)
 
 
 def _terms(text: bytes) -> list[bytes]:
@@ -110,42 +187,59 @@ def _terms(text: bytes) -> list[bytes]:
 
 
 class Notices:
-    """The licence texts as weighted, normalised term vectors."""
+    """The licence texts and titles as weighted, normalised term vectors."""
 
     def __init__(self, templates: dict[str, list[str]], used: dict[bytes, int], documents: int):
         texts = [(name, Counter(_terms(t.encode()))) for name, all_texts in sorted(templates.items()) for t in all_texts]
-        self.weights = {term: log(1 + documents / (1 + used.get(term, 0))) for _, terms in texts for term in terms}
-        self.vectors = [(name, self._vector(terms)) for name, terms in texts]
+        titles = [(name, Counter(_terms(TITLES[name].encode()))) for name in sorted(templates) if name in TITLES]
+        self.weights = {term: log(1 + documents / (1 + used.get(term, 0))) for _, terms in texts + titles for term in terms}
+        self.texts = [(name, self._vector(terms)) for name, terms in texts]
+        self.texts_and_titles = self.texts + [(name, self._vector(terms)) for name, terms in titles]
 
     def _vector(self, terms: dict[bytes, int]) -> dict[bytes, float]:
         vector = {t: (1 + log(n)) * self.weights[t] for t, n in terms.items() if t in self.weights}
         size = sqrt(sum(v * v for v in vector.values()))
         return {t: v / size for t, v in vector.items()} if size else {}
 
-    def _possible(self, terms: set[bytes], least: float) -> bool:
+    @staticmethod
+    def _possible(vectors: list[tuple[str, dict[bytes, float]]], terms: set[bytes], least: float) -> bool:
         """Whether a text with these terms can reach the cosine at all, by the Cauchy-Schwarz bound."""
-        return any(sum(v * v for t, v in vector.items() if t in terms) >= least * least for _, vector in self.vectors)
+        return any(sum(v * v for t, v in vector.items() if t in terms) >= least * least for _, vector in vectors)
+
+    def best(self, text: bytes, least: float, licence_file: bool = False) -> tuple[str | None, float | None]:
+        """The licence of an SPDX line, or the one declared most clearly in a line or paragraph; of equals the first by name.
+
+        A licence file that declares none of the known licences has the licence ``OTHER``, unless it has no text.  So has a
+        file that says it is not, or no longer, under a licence.
+        """
+        stated = spdx_licence(text)
+        if stated:
+            return stated, None if stated == OTHER else 1.0
+        found = self._closest(text, least, self.texts_and_titles if licence_file else self.texts)
+        return (OTHER, None) if licence_file and not found[0] and text.strip() else found
 
-    def best(self, text: bytes, least: float) -> tuple[str | None, float | None]:
-        """The licence declared most clearly in a line or paragraph; of equals the first by name."""
-        if not self._possible(self.weights.keys() & _terms(text), least):
+    def _closest(self, text: bytes, least: float, vectors: list[tuple[str, dict[bytes, float]]]) -> tuple[str | None, float | None]:
+        if not self._possible(vectors, self.weights.keys() & _terms(text), least):
             return None, None
-        found = (0.0, None)
+        found, denied = (0.0, None), False
         for paragraph in _PARAGRAPH.split(text):
             lines = paragraph.split(b"\n")
             for part in (paragraph, *lines) if len(lines) > 1 else lines:
                 terms = Counter(t for t in _terms(part) if t in self.weights)
-                if not self._possible(terms.keys(), least):
+                if not self._possible(vectors, terms.keys(), least):
+                    continue
+                if _DENIED.search(part):
+                    denied = True
                     continue
                 own = self._vector(terms)
-                for name, vector in self.vectors:
+                for name, vector in vectors:
                     cosine = round(sum(v * vector.get(t, 0.0) for t, v in own.items()), 9)
                     if cosine >= least and cosine > found[0]:
                         found = (cosine, name)
         for shorter, clause, longer in ADDED_CLAUSES:
             if found[1] == shorter and clause in b" ".join(_terms(text)):
                 found = (found[0], longer)
-        return (found[1], found[0]) if found[1] else (None, None)
+        return (found[1], found[0]) if found[1] else (OTHER if denied else None, None)
 
 
 def _term_counts(wanted: frozenset[bytes]):
@@ -162,35 +256,33 @@ def _term_counts(wanted: frozenset[bytes]):
     return run
 
 
-def declared_licences(files: DataFrame, text_col: str = "text", templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
-    """``files`` without their text, with ``licence`` and ``cosine`` of the notice in each; null without one.
-
-    Null and empty texts have no notice.  Columns with these names are replaced; all others and
-    repeated rows stay as they are.
-    """
+def _declared(files: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
+    """``file, path, licence, cosine`` of rows with ``file, path, text``; the last two are null without a notice."""
     spark = files.sparkSession
     ship_package(spark)
-    wanted = frozenset(term for texts in templates.values() for t in texts for term in _terms(t.encode()))
-    counts = files.select(text_col).mapInArrow(_term_counts(wanted), "term binary, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    # As many terms as the templates have.
+    wanted = frozenset(term for texts in [*templates.values(), TITLES.values()] for t in texts for term in _terms(t.encode()))
+    counts = files.select("text").mapInArrow(_term_counts(wanted), "term binary, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     used = {bytes(r["term"]) if r["term"] is not None else None: r["n"] for r in counts}
     notices = spark.sparkContext.broadcast(Notices(templates, used, used.get(None, 0)))
 
-    files = files.drop("licence", "cosine")
-    place = files.columns.index(text_col)
-    kept = [f for f in files.schema.fields if f.name != text_col]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [notices.value.best(t, least) if t else (None, None) for t in batch.column(place).cast(pa.binary()).to_pylist()]
-            columns = [c for i, c in enumerate(batch.columns) if i != place]
-            names = [n for i, n in enumerate(batch.schema.names) if i != place]
+            texts, licensing = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("licensing").to_pylist()
+            found = [notices.value.best(t, least, here) if t else (None, None) for t, here in zip(texts, licensing)]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*names, "licence", "cosine"],
+                [batch.column("file"), batch.column("path"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                ["file", "path", "licence", "cosine"],
             )
 
     added = [T.StructField("licence", T.StringType()), T.StructField("cosine", T.DoubleType())]
-    return files.mapInArrow(run, T.StructType([*kept, *added]))
+    licensing = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)).alias("licensing")
+    return files.select("file", "path", "text", licensing).mapInArrow(run, T.StructType([files.schema["file"], files.schema["path"], *added]))
+
+
+def _plain_path(path: Column) -> Column:
+    """A path with slashes only, without ``./`` and doubled slashes."""
+    return F.regexp_replace(F.translate(path, "\\", "/"), r"(^|/)(\.?/)+", "$1")
 
 
 def _directory(path: Column) -> Column:
@@ -203,30 +295,41 @@ def scan_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     ``licensed_by`` is ``notice`` for a file's own notice, else the directory that the licence comes from;
     null, like ``licence``, where there is none.  Of several licence files in a directory the clearest
-    counts, then the first by name.  A file without a path inherits nothing.  Columns with
-    the names of results are replaced; all others and repeated rows stay as they are.
+    counts, then the first by name.  A file without a path inherits nothing; null and empty texts have no
+    notice.  Columns with the names of results are replaced; all others and repeated rows stay as they are.
     """
-    found = stored(declared_licences(files.drop("licensed_by"), text_col, templates, least), "licence-notices")
-    directory = _directory(F.col(path_col))
+    kept = [name for name in files.columns if name not in (text_col, "licence", "cosine", "licensed_by")]
+    # The caller's columns travel in a struct, so that their names can't clash with those used here.
+    rows = files.select(F.struct(*(F.col(f"`{name}`") for name in kept)).alias("file"), _plain_path(F.col(path_col)).alias("path"), F.col(text_col).alias("text"))
+    found = stored(_declared(rows, templates, least), "licence-notices").withColumn("directory", _directory(F.col("path")))
     licensed = (
-        found.where(F.col("licence").isNotNull() & F.col(path_col).rlike(LICENCE_FILE))
-        .groupBy(directory.alias("above"))
-        .agg(F.min(F.struct(-F.col("cosine"), "licence")).getField("licence").alias("inherited"))
+        found.where(F.col("licence").isNotNull() & F.col("path").rlike(LICENCE_FILE))
+        .groupBy(F.col("directory").alias("above"))
+        .agg(F.min(F.struct(-F.coalesce("cosine", F.lit(0.0)), "licence")).getField("licence").alias("inherited"))
     )
     # Every directory once, with all directories above it: the nearest licensed one wins.
-    directories = found.where(F.col("licence").isNull() & F.col(path_col).isNotNull()).select(directory.alias("dir")).distinct()
-    parts = F.split("dir", "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    directories = found.where(F.col("licence").isNull() & F.col("path").isNotNull()).select("directory").distinct()
+    names = F.split("directory", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))
     nearest = (
-        directories.select("dir", F.explode(F.array_distinct(above)).alias("above"))
+        directories.select("directory", F.explode(F.array_distinct(above)).alias("above"))
         .join(licensed, "above")
-        .groupBy("dir")
-        .agg(F.max(F.struct(F.char_length("above").alias("depth"), "above", "inherited")).alias("from"))
+        .groupBy("directory")
+        .agg(F.max(F.struct(F.char_length("above").alias("depth"), "above", "inherited")).alias("nearest"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
     )
     own = F.col("licence").isNotNull()
-    return found.join(nearest, ~own & (directory == F.col("dir")), "left").select(
-        *(c for c in found.columns if c not in ("licence", "cosine")),
-        F.coalesce("licence", "from.inherited").alias("licence"),
+    # Files with a notice of their own have no part and so join nothing.
+    part = F.when(~own, F.pmod(F.xxhash64("path"), F.lit(_PARTS)).cast("int"))
+    return found.withColumn("part", part).join(nearest, ["directory", "part"], "left").select(
+        "file.*",
+        F.coalesce("licence", "nearest.inherited").alias("licence"),
         "cosine",
-        F.when(own, "notice").otherwise(F.col("from.above")).alias("licensed_by"),
+        F.when(own, "notice").otherwise(F.col("nearest.above")).alias("licensed_by"),
     )
+
+
+def source_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_id, path, licence, cosine, licensed_by`` of every source file; paths start with the repository."""
+    files = spark.read.parquet(table_path(tables_dir, "source_files"))
+    return scan_licences(files.select("file_id", F.concat_ws("/", "repo", "path").alias("path"), F.col("content").alias("text")))
