@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wagegrid.llm.license_scan import OTHER, scan_licences, spdx_expression, spdx_licence
+from wagegrid.llm.license_scan import OTHER, corpus_licences, scan_licences, spdx_expression, spdx_licence
 
 
 @pytest.mark.parametrize(
@@ -73,3 +73,15 @@ def test_inheritance_equals_a_walk_up_the_tree(spark):
     found = scan_licences(spark.createDataFrame(files, "path string, text string")).where("path like '%.py'").collect()
     assert len(found) == 3 * len(folders)
     assert all((r["licence"], r["licensed_by"]) == walked(r["path"]) for r in found)
+
+
+def test_documents_and_source_files_are_scanned_together(spark, tmp_path):
+    docs = [(1, "News.\nReleased under the MIT License.\nMore news."), (2, "Nothing here."), (3, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    files = [(1, "one", "COPYING", "ISC License"), (2, "one", "a\\b.c", "int x;"), (3, "two", "a/b.c", "int x;")]
+    spark.createDataFrame(files, "file_id long, repo string, path string, content string").write.parquet(f"{tmp_path}/source_files.parquet")
+    found = {(r["doc_id"], r["file_id"]): (r["licence"], r["licensed_by"]) for r in corpus_licences(spark, str(tmp_path)).collect()}
+    assert found == {
+        (1, None): ("MIT", "notice"), (2, None): (None, None), (3, None): (None, None),
+        (None, 1): ("ISC", "notice"), (None, 2): ("ISC", "one"), (None, 3): (None, None),
+    }

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wagegrid.llm.common import stored
+from wagegrid.llm.common import read_corpus, stored
 from wagegrid.session import ship_package
-from wagegrid.sources.tables import table_path
 
 # The sentences by which a licence is usually declared, and the first paragraph of its text.
 TEMPLATES = {
@@ -318,18 +317,26 @@ def scan_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
         .agg(F.max(F.struct(F.char_length("above").alias("depth"), "above", "inherited")).alias("nearest"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
     )
-    own = F.col("licence").isNotNull()
-    # Files with a notice of their own have no part and so join nothing.
-    part = F.when(~own, F.pmod(F.xxhash64("path"), F.lit(_PARTS)).cast("int"))
-    return found.withColumn("part", part).join(nearest, ["directory", "part"], "left").select(
-        "file.*",
-        F.coalesce("licence", "nearest.inherited").alias("licence"),
-        "cosine",
-        F.when(own, "notice").otherwise(F.col("nearest.above")).alias("licensed_by"),
-    )
+    # Only files that can inherit are joined; the others have no key and would all meet in one task.
+    inherits = F.col("licence").isNull() & F.col("path").isNotNull()
+    part = F.pmod(F.xxhash64("path"), F.lit(_PARTS)).cast("int")
+    heirs = found.where(inherits).withColumn("part", part).join(nearest, ["directory", "part"], "left")
+    heirs = heirs.select("file", F.col("nearest.inherited").alias("licence"), "cosine", F.col("nearest.above").alias("licensed_by"))
+    others = found.where(~inherits).select("file", "licence", "cosine", F.when(F.col("licence").isNotNull(), "notice").alias("licensed_by"))
+    return heirs.unionByName(others).select("file.*", "licence", "cosine", "licensed_by")
+
 
+def corpus_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, file_id, path, licence, cosine, licensed_by`` of every document and every source file.
 
-def source_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_id, path, licence, cosine, licensed_by`` of every source file; paths start with the repository."""
-    files = spark.read.parquet(table_path(tables_dir, "source_files"))
-    return scan_licences(files.select("file_id", F.concat_ws("/", "repo", "path").alias("path"), F.col("content").alias("text")))
+    Documents belong to no source tree: they have only the licence that their own text states.  The
+    paths of source files start with the repository.
+    """
+    none = F.lit(None)
+    documents = read_corpus(spark, tables_dir, "documents").select(
+        "doc_id", none.cast("long").alias("file_id"), none.cast("string").alias("path"), "text"
+    )
+    files = read_corpus(spark, tables_dir, "source_files").select(
+        none.cast("long").alias("doc_id"), "file_id", F.concat_ws("/", "repo", "path").alias("path"), F.col("content").alias("text")
+    )
+    return scan_licences(documents.unionByName(files))
