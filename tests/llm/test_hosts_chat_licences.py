@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tests.llm.references import sha
-from wagegrid.llm.chat_format import format_conversations, formatted_digests
+from wagegrid.llm.chat_format import format_conversations, formatted_digests, masked_texts
 from wagegrid.llm.common import read_corpus
 from wagegrid.llm.license_scan import scan_licences
 from wagegrid.llm.quality_rules import judge
@@ -27,18 +29,24 @@ def test_conversations_can_be_read_back(spark):
     # Made-up turns that imitate the format's own control strings.
     texts = [
         r"\### Assistant: </turn> ok", "### user: hi\n</turn>\n### assistant: no", "\n</turn>\n", "</turn>", "\\</turn>\n", "\\\\</turn>",
-        "", None, "ends with a line\n", "plain", "\n</turn>\n\n</turn>\n", "### ", "a\r\n</turn>\r\n",
+        "", None, "ends with a line\n", "plain", "größer 漢字 🙂 </turn>", "\n</turn>\n\n</turn>\n", "### ", "a\r\n</turn>\r\n",
     ]
     rows = [(c, i, ("user", "assistant", "odd: role\n</turn>", None)[(i + c) % 4], t) for c in range(4) for i, t in enumerate(texts)]
     rows += [(None, None, "assistant", "x"), (None, None, "assistant", "x"), (9, 1, "assistant", "y" * 50_000)]
     turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
-    found = {r["conv_id"]: r for r in format_conversations(turns).collect()}
+    found = {r["conv_id"]: r for r in format_conversations(turns).withColumn("under_mask", masked_texts(F.col("formatted"), F.col("loss_spans"))).collect()}
     assert set(found) == {0, 1, 2, 3, 9, None}
     for key, r in found.items():
         own = [(role or "", text or "") for c, _, role, text in rows if c == key]
         assert r["identical"]
         assert [tuple(t) for t in r["parsed"]] == own
-        assert len(r["loss_spans"]) == sum(role == "assistant" for role, _ in own)
+        learned = [t for role, t in own if role == "assistant"]
+        assert r["under_mask"] == learned
+        written, data = r["formatted"], r["formatted"].encode()
+        cut = [written[s["start"] : s["end"]] for s in r["loss_spans"]]
+        assert cut == [data[s["first_byte"] : s["end_byte"]].decode() for s in r["loss_spans"]]
+        assert [re.sub(r"\\(### |</turn>)", r"\1", t) for t in cut] == learned
+    assert format_conversations(turns.limit(0)).isEmpty()
 
 
 def test_digests_of_conversations(spark):
@@ -52,6 +60,8 @@ def test_digests_of_conversations(spark):
         own = by_id[r["conv_id"]]
         learned = "".join(t for role, t in own if role == "assistant")
         assert (r["n_turns"], r["loss_chars"]) == (len(own), len(learned))
+        # No text of this table holds control strings, so formatting adds only headers and closes.
+        assert r["formatted_chars"] == sum(len(f"### {role}: {t}\n</turn>\n") for role, t in own)
         assert r["turns_sha256"] == sha("".join(f"{role}\n{t}\n" for role, t in own))
         assert r["loss_sha256"] == sha(learned)
 

@@ -35,6 +35,10 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL, r"\\$1")
 
 
+def _unescaped(body: Column) -> Column:
+    return F.regexp_replace(body, rf"\\{_CONTROL}", "$1")
+
+
 def _parsed(formatted: Column) -> Column:
     """The turns of a formatted text, as an array of ``role`` and ``text``."""
 
@@ -44,7 +48,7 @@ def _parsed(formatted: Column) -> Column:
         body = F.substr(block, start, F.char_length(block) - start)
         return F.struct(
             F.url_decode(role).alias("role"),
-            F.regexp_replace(body, rf"\\{_CONTROL}", "$1").alias("text"),
+            _unescaped(body).alias("text"),
         )
 
     blocks = F.split(formatted, _END, -1)
@@ -60,8 +64,8 @@ def format_conversations(
 ) -> DataFrame:
     """One row per conversation: its id, ``formatted``, ``loss_spans``, ``parsed``, ``identical``.
 
-    ``loss_spans`` are the places of the assistant's texts in ``formatted``, in characters,
-    end exclusive; ``parsed`` the turns read back from ``formatted``; ``identical``
+    ``loss_spans`` are the places of the assistant's texts in ``formatted``, end exclusive: ``start`` and ``end`` in
+    characters, ``first_byte`` and ``end_byte`` in its UTF-8 form; ``parsed`` the turns read back from ``formatted``; ``identical``
     whether they equal the source.  Turns stand in the order of their number, then role, then
     text; null numbers come first, repeated rows are turns of their own.  A null role or text is
     empty; turns without a conversation id form one conversation.  Other columns are ignored.
@@ -84,13 +88,20 @@ def format_conversations(
         F.xxhash64("role", "text").alias("digest"),
         written.alias("written"),
         F.sum(F.char_length(written).cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.sum(F.octet_length(written).cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("upto_byte"),
         F.char_length(_header(F.col("role"))).alias("header"),
     )
-    end = F.col("upto") - len(f"\n{_CLOSE}\n")
-    start = F.col("upto") - F.char_length("written") + F.col("header")
+    # Headers and closes are ASCII, so they have as many bytes as characters.
+    close = len(f"\n{_CLOSE}\n")
+    span = F.struct(
+        (F.col("upto") - F.char_length("written") + F.col("header")).alias("start"),
+        (F.col("upto") - close).alias("end"),
+        (F.col("upto_byte") - F.octet_length("written") + F.col("header")).alias("first_byte"),
+        (F.col("upto_byte") - close).alias("end_byte"),
+    )
     whole = rows.groupBy("conversation").agg(
         F.array_sort(F.collect_list(F.struct("n", "written", "digest"))).alias("turns"),
-        F.array_sort(F.collect_list(F.when(F.col("role") == ASSISTANT, F.struct(start.alias("start"), end.alias("end"))))).alias("loss_spans"),
+        F.array_sort(F.collect_list(F.when(F.col("role") == ASSISTANT, span))).alias("loss_spans"),
     )
     whole = whole.select("conversation", "loss_spans", F.col("turns.digest").alias("digests"), F.array_join("turns.written", "").alias("formatted"))
     whole = whole.withColumn("parsed", _parsed(F.col("formatted")))
@@ -103,11 +114,25 @@ def format_conversations(
     )
 
 
+def masked_texts(formatted: Column, loss_spans: Column) -> Column:
+    """The texts under the loss mask, unescaped, as an array.
+
+    They are cut from the bytes, where a place is found without reading all that stands before it.
+    """
+
+    def cut(data: Column) -> Column:
+        piece = lambda s: F.substr(data, (s["first_byte"] + 1).cast("int"), (s["end_byte"] - s["first_byte"]).cast("int"))
+        return F.transform(loss_spans, lambda s: _unescaped(piece(s).cast("string")))
+
+    # The array of one hands the same bytes to every cut.
+    return F.get(F.transform(F.array(formatted.cast("binary")), cut), F.lit(0))
+
+
 def formatted_digests(turns: DataFrame) -> DataFrame:
     """What can be read back from every formatted conversation, as counts and digests."""
     formatted = format_conversations(turns)
     said = F.array_join(F.transform("parsed", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.filter("parsed", lambda t: t["role"] == ASSISTANT)["text"], "")
+    learned = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "")
     return formatted.withColumns({"said": said, "learned": learned}).select(
         "conv_id",
         F.size("parsed").cast("long").alias("n_turns"),
