@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 from tests.llm.samples import documents, empty_documents
-from wagegrid.llm.spelling import count_words, group_variants, letter_runs
+from wagegrid.llm.spelling import count_words, group_variants, letter_runs, near_words
 
 
 def one_edit_apart(a, b):
@@ -55,3 +55,10 @@ def test_counted_words(spark):
 
 def test_no_words(spark):
     assert group_variants(count_words(empty_documents(spark))).count() == 0
+
+
+def test_the_vocabulary_is_never_broadcast(spark):
+    vocabulary = spark.createDataFrame([("house", 9), ("mouse", 3)], "word string, n long")
+    for rows in (near_words(vocabulary), group_variants(vocabulary)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

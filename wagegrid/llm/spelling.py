@@ -4,6 +4,9 @@ Comparing all words with each other is out of question, and so is looking up eve
 away in the full alphabet.  Here letters are first hashed to a few symbols.  Words one edit apart are then at most
 one edit apart as reduced words too, and a reduced word has few neighbours: they are all
 generated and joined with the reduced vocabulary.  The words behind each match are compared as they were.
+
+The vocabulary grows with the texts and takes many times the size of its compressed files in memory.  So
+the joins ask for a merge of sorted rows, which never gathers a whole table on the driver.
 """
 
 from __future__ import annotations
@@ -141,7 +144,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                 )
 
     neighbours = coded.select("near").mapInArrow(generate, "word string, code long")
-    return neighbours.join(coded, "code").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    return neighbours.join(coded.hint("merge"), "code").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = open_
     while True:
         ahead = steps.select(F.col("word").alias("at"), F.col("at").alias("next"))
-        moved = stored(open_.join(ahead, "at", "left").select("word", F.coalesce("next", "at").alias("at"), F.col("next").isNull().alias("ended")), "word-roots")
+        moved = stored(open_.join(ahead.hint("merge"), "at", "left").select("word", F.coalesce("next", "at").alias("at"), F.col("next").isNull().alias("ended")), "word-roots")
         ended = moved.where("ended").select("word", F.col("at").alias("root"))
         done = ended if done is None else done.unionByName(ended)
         open_ = moved.where("not ended").select("word", "at")
@@ -175,10 +178,10 @@ def group_variants(vocabulary: DataFrame) -> DataFrame:
     near = near_words(vocabulary).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     form_n = -F.col("best.rank")
     common = form_n >= MORE_COMMON * F.col("n")
-    words = vocabulary.join(near, "word", "left").select(
+    words = vocabulary.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, F.col("best.form")).alias("form"), F.when(common, form_n).alias("form_n"),
     )
     words = stored(words, "near-words")
     roots = _roots(words.where("form is not null"))
-    return words.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return words.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
