@@ -55,3 +55,7 @@ def test_final_rates(spark, folder):
     found = RP.apply_rate_changes(spark, folder)
     assert by_person(found) == FINAL
     assert by_person(found, value="changes_applied") == {BACK: 2, HIGH: 1, USUAL: 1, IDLE: 0}
+
+
+def test_final_rates_as_stated(spark, folder):
+    assert by_person(RP.apply_rate_changes_stated(spark, folder)) == FINAL
