@@ -59,3 +59,9 @@ def test_final_rates(spark, folder):
 
 def test_final_rates_as_stated(spark, folder):
     assert by_person(RP.apply_rate_changes_stated(spark, folder)) == FINAL
+
+
+def test_steps(spark, folder):
+    steps = RP.rate_change_steps(spark, folder)
+    assert by_step(steps, "new_rate") == NEW_RATES
+    assert by_step(steps, "old_rate") == {(1, 0): RATES[BACK], (1, 1): RATES[HIGH], (2, 0): None, (2, 1): RATES[USUAL]}
