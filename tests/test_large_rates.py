@@ -65,3 +65,8 @@ def test_steps(spark, folder):
     steps = RP.rate_change_steps(spark, folder)
     assert by_step(steps, "new_rate") == NEW_RATES
     assert by_step(steps, "old_rate") == {(1, 0): RATES[BACK], (1, 1): RATES[HIGH], (2, 0): None, (2, 1): RATES[USUAL]}
+
+
+def test_summary(spark, folder):
+    found = RP.rate_change_summary(spark, folder)
+    assert by_person(found, value="end_rate") == {e: FINAL[e] for e in (BACK, HIGH, USUAL)}
