@@ -70,3 +70,7 @@ def test_steps(spark, folder):
 def test_summary(spark, folder):
     found = RP.rate_change_summary(spark, folder)
     assert by_person(found, value="end_rate") == {e: FINAL[e] for e in (BACK, HIGH, USUAL)}
+
+
+def test_staff_after_the_rate_change_job(spark, folder):
+    assert by_person(RP.rate_change_job(spark, folder)) == FINAL
