@@ -74,3 +74,7 @@ def test_summary(spark, folder):
 
 def test_staff_after_the_rate_change_job(spark, folder):
     assert by_person(RP.rate_change_job(spark, folder)) == FINAL
+
+
+def test_history_of_the_rate_change_job(spark, folder):
+    assert by_step(RP.rate_change_job_history(spark, folder), "rate") == NEW_RATES
