@@ -78,3 +78,13 @@ def test_staff_after_the_rate_change_job(spark, folder):
 
 def test_history_of_the_rate_change_job(spark, folder):
     assert by_step(RP.rate_change_job_history(spark, folder), "rate") == NEW_RATES
+
+
+def test_payroll_after_rate_changes(spark, folder):
+    found = PA.payroll_after_rate_changes(spark, folder)
+    assert by_person(found, "id", "salary") == {e: rate and 8 * rate for e, rate in FINAL.items()}
+
+
+def test_pay_too_large_for_its_column_is_null(spark):
+    hours = spark.createDataFrame([(100, 2_000_000_000), (800, 2_000_000_000)], "hours int, rate int")
+    assert [r[0] for r in hours.select(price_hours("hours", "rate")).collect()] == [200_000_000_000, None]
