@@ -88,3 +88,7 @@ def test_payroll_after_rate_changes(spark, folder):
 def test_pay_too_large_for_its_column_is_null(spark):
     hours = spark.createDataFrame([(100, 2_000_000_000), (800, 2_000_000_000)], "hours int, rate int")
     assert [r[0] for r in hours.select(price_hours("hours", "rate")).collect()] == [200_000_000_000, None]
+
+
+def test_month_cycle(spark, folder):
+    assert by_person(CY.month_cycle(spark, folder), "id", "salary") == {e: rate and 8 * rate for e, rate in FINAL.items()}

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagegrid.operators import payroll as P
 from wagegrid.operators import projects as PR
@@ -54,13 +53,7 @@ def run_month_cycle(
     # 2. Rate changes, in submission order, give the new staff snapshot.
     parsed = R.parse_rate_payloads(read_table(spark, tables_dir, "rate_payloads"))
     steps = ws.write(R.rate_change_steps(employees, parsed, policy), "rate_steps")
-    final = R.final_rates(employees, steps).select("employee_id", F.col("rate").alias("new_rate"))
-    staff = ws.write(
-        employees.join(final, "employee_id", "left").select(
-            "employee_id", "name", F.coalesce("new_rate", "rate").alias("rate")
-        ),
-        "employees",
-    )
+    staff = ws.write(R.staff_after_steps(employees, steps), "employees")
 
     # 3. Closures are decided on the time log including the new entries.
     pairs = ws.write(PR.employee_project_hours(logs_1), "project_hours")
