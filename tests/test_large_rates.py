@@ -92,3 +92,10 @@ def test_pay_too_large_for_its_column_is_null(spark):
 
 def test_month_cycle(spark, folder):
     assert by_person(CY.month_cycle(spark, folder), "id", "salary") == {e: rate and 8 * rate for e, rate in FINAL.items()}
+
+
+def test_rate_ledger(spark, folder):
+    found = RL.rate_history_ledger_job(spark, folder)
+    applied = found.where("source = 'payload'").orderBy("employee_id", "version").collect()
+    assert [(r["employee_id"], r["rate"]) for r in applied] == [(BACK, None), (BACK, FINAL[BACK]), (HIGH, None), (USUAL, 1100)]
+    assert by_person(found.where("source = 'scaling'"))[HIGH] is None
