@@ -99,3 +99,8 @@ def test_rate_ledger(spark, folder):
     applied = found.where("source = 'payload'").orderBy("employee_id", "version").collect()
     assert [(r["employee_id"], r["rate"]) for r in applied] == [(BACK, None), (BACK, FINAL[BACK]), (HIGH, None), (USUAL, 1100)]
     assert by_person(found.where("source = 'scaling'"))[HIGH] is None
+
+
+def test_month_end_sequence(spark, folder):
+    found = ME.month_end_sequence_job(spark, folder).where("month = '2024-06-01'")
+    assert by_person(found, value="salary") == {e: rate and 8 * rate for e, rate in FINAL.items()}
