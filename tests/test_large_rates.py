@@ -104,3 +104,7 @@ def test_rate_ledger(spark, folder):
 def test_month_end_sequence(spark, folder):
     found = ME.month_end_sequence_job(spark, folder).where("month = '2024-06-01'")
     assert by_person(found, value="salary") == {e: rate and 8 * rate for e, rate in FINAL.items()}
+
+
+def test_rate_stream(spark, folder):
+    assert by_step(SR.stream_rate_history(spark, folder), "rate") == NEW_RATES

@@ -74,7 +74,7 @@ def _fold_employee(policy: Policy):
         fresh = []
         for pdf in batches:
             if start is None and len(pdf):
-                start = int(pdf["start_rate"].iloc[0])
+                start = R.known_rate(pdf["start_rate"].iloc[0])
             for b, p, c, d in zip(pdf["batch_id"], pdf["pos"], pdf["rate_change"], pdf["from_date"]):
                 k = (int(b), int(p))
                 if k not in known:
@@ -89,11 +89,11 @@ def _fold_employee(policy: Policy):
         for b, p, c, d in changes:
             new, floored = R.rate_step(rate, c, policy)
             if (b, p) >= redo_from:
-                rows.append((b, p, employee_id, c, rate, new, floored, dt.date.fromisoformat(d), revision))
+                rows.append((b, p, employee_id, c, R.storable_rate(rate), R.storable_rate(new), floored, dt.date.fromisoformat(d), revision))
             rate = new
         state.update((start, json.dumps(changes), revision))
         yield pd.DataFrame(rows, columns=STEP_OUT.names).astype(
-            {"pos": "int32", "rate_change": "int32", "old_rate": "int32", "new_rate": "int32"}
+            {"pos": "int32", "rate_change": "int32", "old_rate": "Int32", "new_rate": "Int32", "floored": "boolean"}
         )
 
     return fold
