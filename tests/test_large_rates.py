@@ -108,3 +108,7 @@ def test_month_end_sequence(spark, folder):
 
 def test_rate_stream(spark, folder):
     assert by_step(SR.stream_rate_history(spark, folder), "rate") == NEW_RATES
+
+
+def test_rate_stream_with_its_quarantine(spark, folder):
+    assert by_step(SR.rate_history_stream_job(spark, folder), "rate") == NEW_RATES
