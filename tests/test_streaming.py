@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -17,7 +18,7 @@ from wagegrid.plans import rates as RP
 from wagegrid.plans import time_log as TL
 from wagegrid.plans import timesheets as TP
 from wagegrid.operators import history as H
-from wagegrid.sources.tables import read_table
+from wagegrid.sources.tables import SCHEMAS, read_table
 from wagegrid.streaming import projects as SP
 from wagegrid.streaming import rates as SR
 from wagegrid.streaming import timesheets as ST
@@ -120,3 +121,17 @@ def test_close_stream_equals_batch(spark, scale):
     bonus = posted.select("project_id", "employee_id")
     assert bonus.count() == bonus.distinct().count()
     assert _rows(bonus) == _rows(PP.bonus_entries(spark, src).select("project_id", "employee_id"))
+
+
+def test_ingest_writes_few_files_for_each_day(spark):
+    """However many tasks a micro-batch has, its ledgers get about one file a day."""
+    root, out = tempfile.mkdtemp(prefix="wagegrid-feed-"), tempfile.mkdtemp(prefix="wagegrid-out-")
+    noon, days, each = dt.datetime(2024, 3, 1, 12), 20, 40
+    requests = [(n, noon + dt.timedelta(days=n % days), "nobody", "nothing", None, 1) for n in range(days * each)]
+    for name in ("log_requests", "employees", "projects"):
+        rows = requests if name == "log_requests" else []
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
+    ST.run_ingest_stream(spark, root, out)
+    written = ST.rejected_ledger(spark, out)
+    assert written.count() == days * each
+    assert len(written.inputFiles()) <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -124,9 +124,9 @@ def ingest_batch_writer(
             "submit_date",
         )
         for ledger, rows in (("accepted", accepted), ("rejected", rejected)):
-            rows.write.mode("overwrite").partitionBy("submit_date").parquet(
-                f"{root}/{ledger}/batch={batch_id}"
-            )
+            # Adjacent days go to the same task: otherwise every task writes a file for every day.
+            by_day = rows.repartitionByRange("submit_date", "request_id")
+            by_day.write.mode("overwrite").partitionBy("submit_date").parquet(f"{root}/{ledger}/batch={batch_id}")
         if time_log:
             TL.add_accepted(time_log, accepted, f"{root}/ingest", batch_id)
         fresh.unpersist()
