@@ -126,3 +126,19 @@ def test_a_commit_counts_once_and_as_a_whole(spark, tmp_path):
     with pytest.raises(RuntimeError, match="another job"):
         ledger.commit(rows)
     assert len(os.listdir(f"{tmp_path}/manifests")) > 12
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_settling_marks_the_hours_of_known_people_only(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(TL, "FEW_PEOPLE", few)
+    in_place = []
+    commit = Ledger.commit
+    monkeypatch.setattr(Ledger, "commit", lambda *args, **options: in_place.append(options.get("in_place")) or commit(*args, **options))
+    people = ["known", "unknown", "known", None]
+    rows = [(n, person, "p", dt.date(2024, 3, 5 + n), 8, n == 2, False, None) for n, person in enumerate(people)]
+    log = TL.open_time_log(spark, str(tmp_path), spark.createDataFrame(rows, SCHEMAS["work_logs"]))
+    periods = spark.createDataFrame([(1, dt.date(2024, 3, 1), dt.date(2024, 3, 31))], SCHEMAS["pay_periods"])
+    paid = TL.settle_periods(log, periods, spark.createDataFrame([("known", "Made up", 1000)], SCHEMAS["employees"]))
+    assert [(row["employee_id"], row["entries"]) for row in paid.collect()] == [("known", 1)]
+    assert {row["log_id"]: row["is_paid"] for row in log.read().collect()} == {0: True, 1: False, 2: False, 3: False}
+    assert in_place[-1] == (few > 0)

@@ -23,6 +23,8 @@ from wagegrid.sources.store import workspace
 from wagegrid.sources.tables import SCHEMAS, read_table
 
 STORED, REQUEST, BONUS = "stored", "request", "bonus"
+# Up to so many ids, a few megabytes, are sent to every task.
+FEW_PEOPLE = 100_000
 
 TIME_LOG = T.StructType(
     [
@@ -178,22 +180,26 @@ def settle_periods(log: Ledger, periods: DataFrame, employees: DataFrame, policy
 
     A month that is requested twice is paid under the lower ``period_id``.  Entries under review and those of
     unknown people stay unpaid.  Only months with newly paid entries are written
-    again, and all of them change in one commit.
+    again, and all of them change in one commit.  Their rows are not shuffled, unless very many people are unknown.
     """
     valid = P.check_pay_periods(periods).where("valid")
     months = valid.groupBy(F.col("month_begin").alias("work_month")).agg(F.min("period_id").alias("period_id"))
-    staff = employees.select("employee_id", "rate")
+    staff = employees.select("employee_id", "rate", F.lit(True).alias("known"))
     due = ~F.col("required_review") & ~F.col("is_paid")
     entries = log.read()
-    covered = entries.where(due).join(F.broadcast(months), "work_month").groupBy("period_id", "work_month", "employee_id")
-    covered = covered.agg(F.count("*").alias("entries"), F.sum("work_hours").cast("long").alias("worked_hours")).join(staff, "employee_id").persist()
+    hours = entries.where(due).join(F.broadcast(months), "work_month").groupBy("period_id", "work_month", "employee_id")
+    hours = hours.agg(F.count("*").alias("entries"), F.sum("work_hours").cast("long").alias("worked_hours")).join(staff, "employee_id", "left").persist()
+    covered = hours.where("known")
     changed = _folders(entries.where(due).join(F.broadcast(covered.select("work_month").distinct()), "work_month", "left_semi"))
     paid = covered.select("period_id", "employee_id", "entries", "worked_hours", price_hours("worked_hours", "rate", policy).alias("salary"))
     if changed:
         rows = entries.where(partition_name("origin", "work_month").isin(changed))
-        rows = rows.join(staff.select("employee_id", F.lit(True).alias("known")), "employee_id", "left")
-        rows = rows.withColumn("is_paid", F.col("is_paid") | (due & F.col("known").isNotNull())).drop("known")
-        log.commit(rows, replaced=changed)
+        unknown = hours.where("known is null and employee_id is not null").select("employee_id", F.lit(True).alias("unknown")).distinct().persist()
+        few = unknown.count() <= FEW_PEOPLE
+        rows = rows.join(F.broadcast(unknown) if few else unknown, "employee_id", "left")
+        paid_now = due & F.col("employee_id").isNotNull() & F.col("unknown").isNull()
+        log.commit(rows.withColumn("is_paid", F.col("is_paid") | paid_now), replaced=changed, in_place=few)
+        unknown.unpersist()
     return paid
 
 

@@ -108,17 +108,20 @@ class Ledger:
         names = [status.getPath().getName() for status in below if status.isDirectory()]
         return [leaf for name in names if "=" in name for leaf in self._written(f"{folder}/{name}", levels - 1)]
 
-    def commit(self, rows: DataFrame, feed: str | None = None, batch: int = 0, replaced: Iterable[str] | None = None) -> Manifest:
+    def commit(
+        self, rows: DataFrame, feed: str | None = None, batch: int = 0, replaced: Iterable[str] | None = None, in_place: bool = False
+    ) -> Manifest:
         """Add ``rows``; with ``replaced``, instead of what the partitions of these names hold (``month=2024-03-01``).
 
-        The name of a table without partitions is empty.  Fails if another job has
-        committed meanwhile: the caller then has to decide on the new state again.
+        The name of a table without partitions is empty.  ``in_place`` tells that the rows come straight from this
+        table's files, without a shuffle.  Each file holds one partition, so they are written as they lie.  Fails if another
+        job has committed meanwhile: the caller then has to decide on the new state again.
         """
         old = self.manifest()
         part = f"part={uuid.uuid4().hex}"
         path = f"{self.path}/data/{part}"
         rows = rows.select(self.schema.names)
-        if self.partitions:
+        if self.partitions and not in_place:
             rows = rows.hint("rebalance", *self.partitions)
         rows.write.partitionBy(*self.partitions).parquet(path)
         gone = set(replaced or ())
