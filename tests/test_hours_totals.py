@@ -72,3 +72,22 @@ def test_an_empty_log_has_no_totals(spark, tmp_path):
     log = TL.open_time_log(spark, str(tmp_path), spark.createDataFrame([], SCHEMAS["work_logs"]))
     assert HT.update_totals(log).isEmpty()
     assert HT.update_totals(log).isEmpty()
+
+
+def test_a_small_change_leaves_the_sums_of_its_month_in_place(spark, tmp_path):
+    def entry(number, person):
+        return number, person, "p", dt.date(2024, 1, 5), 8, False, False, None
+
+    def hours(log):
+        return {row["employee_id"]: (row["entries"], row["work_hours"]) for row in HT.monthly_hours(HT.update_totals(log)).collect()}
+
+    log = TL.open_time_log(spark, str(tmp_path), spark.createDataFrame([entry(n, f"e{n}") for n in range(9)], SCHEMAS["work_logs"]))
+    expected = {f"e{n}": (1, 8) for n in range(9)}
+    assert hours(log) == expected
+    totals = Ledger(spark, f"{tmp_path}/hours_totals", HT.HOURS_TOTALS, ["month"])
+    (first,) = totals.manifest().folders
+    for count in range(2, HT.MOST_PARTS + 2):
+        log.commit(TL._entries(spark.createDataFrame([entry(count * 10, "e1")], SCHEMAS["work_logs"]), TL.REQUEST, F.col("log_id")))
+        assert hours(log) == expected | {"e1": (count, 8 * count)}
+        assert (first in totals.manifest().folders) == (count <= HT.MOST_PARTS)
+    assert len(totals.manifest().folders) == 1
